@@ -19,9 +19,22 @@ def accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accident_rows")
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Cleaning does per-value string work on all 46 columns; a small input stored as one
+    file with few row groups would run it on one or two cores. Large inputs already scan
+    as many partitions and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def accident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines: ``line_no, file_name, arrived_at`` and 46 text values."""
-    return read_table(spark, data_dir, "accident_feed")
+    return spread_over_cores(read_table(spark, data_dir, "accident_feed"))
 
 
 def accident_landing(spark: SparkSession, data_dir: str) -> DataFrame:
