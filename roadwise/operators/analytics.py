@@ -212,6 +212,16 @@ def yearly_severity_mix(df: DataFrame, time_col: str = "start_time") -> DataFram
     ).orderBy("year", F.col("severity").asc_nulls_first())
 
 
+def severity_by_weekday(df: DataFrame, time_col: str = "start_time") -> DataFrame:
+    """Count and high-severity share per ISO weekday (1 = Monday) of the wall-clock time."""
+    rows = df.where(F.col(time_col).isNotNull()).select(
+        (F.weekday(time_col) + F.lit(1)).alias("weekday"),
+        F.date_format(time_col, "EEEE").alias("weekday_name"),
+        "severity",
+    )
+    return high_severity_rate(rows, ["weekday", "weekday_name"]).orderBy("weekday")
+
+
 def monthly_accident_counts(df: DataFrame, time_col: str = "start_time") -> DataFrame:
     return (
         df.where(F.col(time_col).isNotNull())

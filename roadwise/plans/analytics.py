@@ -231,6 +231,18 @@ FROM accident_rows WHERE start_time IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
+def severity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident count and high-severity share per day of the week, the weekly cycle."""
+    return A.severity_by_weekday(accident_rows(spark, data_dir))
+
+
+SEVERITY_BY_WEEKDAY_SQL = f"""
+SELECT CAST(isodow(start_time) AS INTEGER) AS weekday, dayname(start_time) AS weekday_name,
+       count(*) AS accident_count, {_PCT} AS high_severity_pct
+FROM accident_rows WHERE start_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1
+"""
+
+
 def monthly_accident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per calendar month, the dashboard's trend line."""
     return A.monthly_accident_counts(accident_rows(spark, data_dir))

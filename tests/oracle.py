@@ -48,10 +48,19 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def assert_same(spark_rows, sql_rows, ordered: bool):
+def _close(a, b, tol: float | None) -> bool:
+    if tol is not None and isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if tol is not None and isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_rows, sql_rows, ordered: bool, tol: float | None = None):
+    """Equal row lists (as multisets unless ``ordered``); floats within ``tol``."""
     if not ordered:
         spark_rows = sorted(spark_rows, key=_key)
         sql_rows = sorted(sql_rows, key=_key)
     assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
     for a, b in zip(spark_rows, sql_rows):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b)), (a, b)

@@ -26,6 +26,7 @@ CASES = [
     (Q.yearly_severity_mix, Q.YEARLY_SEVERITY_MIX_SQL, True),
     (Q.severity_by_hour, Q.SEVERITY_BY_HOUR_SQL, True),
     (Q.monthly_accident_counts, Q.MONTHLY_ACCIDENT_COUNTS_SQL, True),
+    (Q.severity_by_weekday, Q.SEVERITY_BY_WEEKDAY_SQL, True),
     (Q.null_counts_by_column, Q.NULL_COUNTS_BY_COLUMN_SQL, False),
 ]
 

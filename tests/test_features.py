@@ -18,18 +18,18 @@ from roadwise.runtime import new_work_dir
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
-    (P.cyclical_time_features, S.CYCLICAL_TIME_FEATURES_SQL, 9),
-    (P.ecef_coordinates, S.ECEF_COORDINATES_SQL, 6),
+    (P.cyclical_time_features, S.CYCLICAL_TIME_FEATURES_SQL, None),
+    (P.ecef_coordinates, S.ECEF_COORDINATES_SQL, None),
     (P.select_training_columns, S.SELECT_TRAINING_COLUMNS_SQL, None),
     (P.trainable_rows, S.TRAINABLE_ROWS_SQL, None),
     (P.impute_training_defaults, S.IMPUTE_TRAINING_DEFAULTS_SQL, None),
     (P.encode_label_and_flags, S.ENCODE_LABEL_AND_FLAGS_SQL, None),
     (P.training_frame, S.TRAINING_FRAME_SQL, None),
     (P.category_indexes, S.CATEGORY_INDEXES_SQL, None),
-    (P.majority_class_baseline, S.MAJORITY_CLASS_BASELINE_SQL, 12),
+    (P.majority_class_baseline, S.MAJORITY_CLASS_BASELINE_SQL, None),
     (P.confusion_counts, S.CONFUSION_COUNTS_SQL, None),
-    (P.per_class_metrics, S.PER_CLASS_METRICS_SQL, 12),
-    (P.evaluate_predictions, S.EVALUATE_PREDICTIONS_SQL, 12),
+    (P.per_class_metrics, S.PER_CLASS_METRICS_SQL, None),
+    (P.evaluate_predictions, S.EVALUATE_PREDICTIONS_SQL, None),
 ]
 
 
@@ -37,7 +37,8 @@ CASES = [
 def test_features_match_sql(spark, data_dir, query, sql, digits):
     got = rows_of_spark(query(spark, data_dir), digits)
     want = rows_of_sql(duck(data_dir), sql, digits)
-    assert_same(got, want, ordered=False)
+    # Trigonometric values differ between engines in the last bits only.
+    assert_same(got, want, ordered=False, tol=1e-9)
 
 
 def test_metrics_worked_example(spark):
