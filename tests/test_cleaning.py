@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadwise.plans import ingest as I
+from roadwise.schema import FLAG_COLUMNS
 from roadwise.plans import ingest_sql as S
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -35,3 +36,69 @@ def test_rejects_and_clean_rows_cover_every_line(spark, data_dir):
     report = I.feed_quality_report(spark, data_dir).first()
     assert report.raw_rows == sum(r.lines for r in audit)
     assert report.clean_rows == sum(r.kept for r in audit)
+
+
+def _python_typed(row: dict) -> dict:
+    """The typed-load rules written out in plain Python, for one clean text row."""
+    import datetime
+
+    from roadwise.schema import DOUBLE_COLUMNS, INT_COLUMNS, TIME_COLUMNS
+
+    out = {}
+    for name, value in row.items():
+        if value is None or name in FLAG_COLUMNS:
+            out[name] = value
+        elif name in INT_COLUMNS:
+            out[name] = int(value)
+        elif name in DOUBLE_COLUMNS:
+            out[name] = float(value)
+        elif name in TIME_COLUMNS:
+            whole, _, frac = value.partition(".")
+            stamp = datetime.datetime.strptime(whole, "%Y-%m-%d %H:%M:%S")
+            out[name] = stamp.replace(microsecond=int((frac + "000000")[:6]) if frac else 0)
+        else:
+            out[name] = value
+    return out
+
+
+def test_typed_load_matches_plain_python_conversion(spark, data_root):
+    import os
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    clean = {r.id: r.asDict() for r in I.clean_accident_feed(spark, data_dir).collect()}
+    typed = {r.id: r.asDict() for r in I.typed_accident_load(spark, data_dir).collect()}
+    assert set(clean) == set(typed)
+    for key, row in clean.items():
+        assert _python_typed(row) == typed[key]
+
+
+def test_staging_table_and_warehouse_equal_the_typed_rows(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from roadwise.plans.database import stage_accidents_database
+    from roadwise.schema import warehouse_columns
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    typed = I.typed_accident_load(spark, data_dir)
+    staged = stage_accidents_database(spark, data_dir)
+    assert staged.exceptAll(typed).count() == 0 and typed.exceptAll(staged).count() == 0
+    wh = I.ingest_to_warehouse(spark, data_dir)
+    expected = typed.where(F.col("state").isNotNull()).select(*warehouse_columns())
+    assert wh.columns == warehouse_columns()
+    assert wh.exceptAll(expected).count() == 0 and expected.exceptAll(wh).count() == 0
+
+
+def test_ingest_stops_before_writing_on_broken_rules(spark, data_root):
+    import os
+
+    from roadwise.operators.typed import ConstraintViolation
+    from roadwise.plans.warehouse import new_warehouse
+    from roadwise.sources.tables import accident_feed
+
+    data_dir = os.path.join(data_root, "odd")
+    work, database = new_warehouse(spark, "ingest-stop")
+    with pytest.raises(ConstraintViolation):
+        I.ingest_feed_to_warehouse(spark, accident_feed(spark, data_dir), work, f"{database}.accidents")
+    assert not spark.catalog.tableExists(f"{database}.accidents")
