@@ -194,3 +194,27 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
             (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"),
         )
     )
+
+
+def mark_seen_before(classified: DataFrame, seen_ids: DataFrame | None, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Relabel as ``duplicate_id`` every line whose id occurs in ``seen_ids`` (the ids of
+    earlier batches or runs, kept or rejected).
+
+    The seen-id table grows with every batch, the batch does not. When the batch holds at
+    most ``broadcast_limit`` distinct ids (counted, not assumed), those ids are broadcast
+    to filter the seen-id scan without shuffling it, and the few matches are broadcast
+    back; larger batches take an ordinary shuffle join.
+    """
+    if seen_ids is None:
+        return classified
+    batch_ids = classified.select("id").distinct()
+    old = seen_ids.select("id").distinct()
+    if batch_ids.count() <= broadcast_limit:
+        wanted = F.broadcast(batch_ids.select(F.col("id").alias("_batch_id")))
+        old = F.broadcast(old.join(wanted, old["id"].eqNullSafe(wanted["_batch_id"]), "left_semi"))
+    flagged = old.select(F.col("id").alias("_seen_id"), F.lit(True).alias("_seen"))
+    return (
+        classified.join(flagged, classified["id"].eqNullSafe(flagged["_seen_id"]), "left")
+        .withColumn("outcome", F.when(F.col("_seen"), F.lit(DUPLICATE_ID)).otherwise(F.col("outcome")))
+        .drop("_seen_id", "_seen")
+    )

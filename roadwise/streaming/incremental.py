@@ -40,14 +40,7 @@ def ingest_new_files(spark: SparkSession, feed: DataFrame, state_dir: str, table
     if first is None:
         return spark.table(table) if spark.catalog.tableExists(table) else None
     run_id = f"from-line-{first}"
-    classified = C.classify_feed(new_lines)
-    if seen is not None:
-        old = seen.select(F.col("id").alias("_seen_id"), F.lit(True).alias("_seen")).distinct()
-        classified = (
-            classified.join(old, classified["id"].eqNullSafe(old["_seen_id"]), "left")
-            .withColumn("outcome", F.when(F.col("_seen"), F.lit(C.DUPLICATE_ID)).otherwise(F.col("outcome")))
-            .drop("_seen_id", "_seen")
-        )
+    classified = C.mark_seen_before(C.classify_feed(new_lines), seen)
     run_dir = f"{state_dir}/runs/{run_id}"
     csvio.write_csv(C.clean_rows(classified), f"{run_dir}/clean")
     C.rejected_lines(classified).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
