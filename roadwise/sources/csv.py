@@ -46,10 +46,19 @@ def read_raw_csv(spark: SparkSession, path: str, null_tokens: list[str] = NULL_T
     )
 
 
+# Rows per written CSV file. Files with quoted newlines are read whole by one task, so
+# capping their size keeps later reads parallel.
+MAX_ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write headed CSV, replacing earlier output. ``single_file`` only for small results."""
+    """Write headed CSV, replacing earlier output. ``single_file`` only for small results;
+    otherwise each file holds at most ``MAX_ROWS_PER_FILE`` rows."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
