@@ -2,11 +2,12 @@
 
 Each run finds the files of the feed that the ledger does not list, cleans their lines
 with the batch rules (an id met in any earlier committed run, kept or rejected, makes
-its lines duplicates), loads them typed, checks the staging rules, and upserts the rows
-into the state-partitioned warehouse by id. Only then are the run's ids and files
-recorded. A run stopped before that point left no ledger entry, so its rerun takes the
-same files again and the upsert by id replaces, rather than repeats, whatever the
-stopped run had written.
+its lines duplicates), loads them typed and checks the staging rules. Its rows carry
+only ids never seen before, so a normal run appends them to the state-partitioned
+warehouse, at a cost that grows with the run rather than the table. Only then are the
+run's ids and files recorded. A run stopped before that point left no ledger entry but
+a start marker, so its rerun takes the same files again and upserts by id instead,
+replacing rather than repeating whatever the stopped attempt had written.
 """
 
 from __future__ import annotations
@@ -49,7 +50,12 @@ def ingest_new_files(spark: SparkSession, feed: DataFrame, state_dir: str, table
     rows = typed.where(F.col("state").isNotNull()).select(*warehouse_columns())
     if not spark.catalog.tableExists(table):
         wh.create_partitioned_bucketed(spark, table, rows)
-    wh.upsert_by_key(rows, table, f"{run_dir}/staging")
+    marker = f"{run_dir}/_started"
+    if path_exists(spark, marker):
+        wh.upsert_by_key(rows, table, f"{run_dir}/staging")
+    else:
+        spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(marker)
+        wh.append_rows(rows, table)
     record_run(classified, new_lines, state_dir, run_id)
     return spark.table(table)
 
