@@ -218,3 +218,29 @@ def mark_seen_before(classified: DataFrame, seen_ids: DataFrame | None, broadcas
         .withColumn("outcome", F.when(F.col("_seen"), F.lit(DUPLICATE_ID)).otherwise(F.col("outcome")))
         .drop("_seen_id", "_seen")
     )
+
+
+def delivery_lateness(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per arrival year of the export files: lines, lines whose start time parses, lines
+    delivered more than ``late_after_days`` days after the incident started, their share
+    (percent, half-up to 2 decimals) and the largest delay in days."""
+    from roadwise.functions.rates import percent_half_up
+    from roadwise.functions.text import LOADABLE_TIME
+
+    start_text = strip_ws(F.col("start_time"))
+    start = F.when(start_text.rlike(LOADABLE_TIME), start_text).try_cast("timestamp_ntz")
+    days = F.timestamp_diff("SECOND", start, F.col("arrived_at")) / F.lit(86400.0)
+    rows = feed.select(F.year("arrived_at").alias("arrival_year"), days.alias("_days"))
+    late = F.count_if(F.col("_days") > F.lit(late_after_days))
+    return (
+        rows.groupBy("arrival_year")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("_days").alias("timed_lines"),
+            late.alias("late_lines"),
+            F.max("_days").alias("max_days_late"),
+        )
+        .withColumn("late_share", percent_half_up(F.col("late_lines"), F.col("timed_lines")))
+        .select("arrival_year", "lines", "timed_lines", "late_lines", "late_share", "max_days_late")
+        .orderBy("arrival_year")
+    )

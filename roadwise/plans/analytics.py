@@ -281,6 +281,12 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_duration_quantiles(accident_rows(spark, data_dir))
 
 
+def duration_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident durations per state: rows, how many end before they start, and the
+    approximate median in minutes, to compare clearance times between states."""
+    return P.duration_by(accident_rows(spark, data_dir), "state")
+
+
 def approx_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport weather stations on at least one per cent of accidents, with counts."""
     return P.frequent_values(accident_rows(spark, data_dir), "airport_code", 0.01, "est_count")

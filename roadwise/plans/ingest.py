@@ -104,6 +104,12 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.duplicate_id_report(accident_feed(spark, data_dir))
 
 
+def feed_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival year: how many export lines arrive more than 30 days after the
+    incident, the backfill that late-delivered files bring."""
+    return C.delivery_lateness(accident_feed(spark, data_dir), 30)
+
+
 def typed_accident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed, then load the clean CSV into the typed staging layout."""
     run = run_cleaning(accident_feed(spark, data_dir), new_work_dir(spark, "typed-load"))

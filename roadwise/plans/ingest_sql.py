@@ -136,3 +136,16 @@ SELECT * FROM (VALUES
   ('country_length', (SELECT count(*) FILTER (WHERE length(country) > 2) FROM accident_landing))
 ) AS t(rule, violations)
 """
+
+FEED_DELIVERY_LATENESS_SQL = f"""
+WITH t AS (
+  SELECT CAST(year(arrived_at) AS INTEGER) AS arrival_year,
+         CASE WHEN regexp_full_match({_sql_trimmed('start_time')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')
+              THEN (epoch(arrived_at) - epoch(CAST(substr({_sql_trimmed('start_time')}, 1, 19) AS TIMESTAMP))) / 86400.0 END AS d
+  FROM accident_feed)
+SELECT arrival_year, count(*) AS lines, count(d) AS timed_lines,
+       count(*) FILTER (WHERE d > 30) AS late_lines,
+       CASE WHEN count(d) > 0 THEN ((20000 * count(*) FILTER (WHERE d > 30) + count(d)) // (2 * count(d))) / 100.0 END AS late_share,
+       max(d) AS max_days_late
+FROM t GROUP BY arrival_year ORDER BY arrival_year
+"""

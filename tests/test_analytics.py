@@ -83,3 +83,20 @@ def test_approx_top_airports_threshold(spark, data_dir):
             assert code not in got
     for code, est in got.items():
         assert abs(est - exact[code]) <= 0.01 * exact[code]
+
+
+def test_duration_by_state_counts_and_median(spark, data_dir):
+    con = duck(data_dir)
+    for r in Q.duration_by_state(spark, data_dir).collect():
+        durations = sorted(
+            v[0]
+            for v in con.execute(
+                "SELECT epoch_us(end_time - start_time) / 60000000.0 FROM accident_rows "
+                "WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND state IS NOT DISTINCT FROM ?",
+                [r.state],
+            ).fetchall()
+        )
+        assert r.rows == len(durations)
+        assert r.negative_durations == sum(1 for d in durations if d < 0)
+        ranks = [i + 1 for i, d in enumerate(durations) if abs(d - r.median_minutes) < 1e-9]
+        assert ranks and min(abs(k - 0.5 * len(durations)) for k in ranks) <= max(1.0, 0.01 * len(durations))

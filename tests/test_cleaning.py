@@ -20,6 +20,7 @@ CASES = [
     (I.duplicate_id_report, S.DUPLICATE_ID_REPORT_SQL),
     (I.accident_constraint_check, S.ACCIDENT_CONSTRAINT_CHECK_SQL),
     (I.clean_accident_feed, S.CLEAN_ACCIDENT_FEED_SQL),
+    (I.feed_delivery_lateness, S.FEED_DELIVERY_LATENESS_SQL),
 ]
 
 
@@ -27,7 +28,7 @@ CASES = [
 def test_cleaning_matches_sql(spark, data_dir, query, sql):
     got = rows_of_spark(query(spark, data_dir))
     want = rows_of_sql(duck(data_dir), sql)
-    assert_same(got, want, ordered=False)
+    assert_same(got, want, ordered=False, tol=1e-9)
 
 
 def test_rejects_and_clean_rows_cover_every_line(spark, data_dir):
