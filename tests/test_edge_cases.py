@@ -260,3 +260,23 @@ def test_text_schema_binds_by_position(spark):
     csvio.write_csv(df, path)
     back = csvio.read_csv(spark, path, text_schema(["a", "b"])).first()
     assert (back.a, back.b) == ("1", "2")
+
+
+def test_parallel_jdbc_read_neither_loses_nor_repeats_rows(spark):
+    url = embedded_database_url()
+    rows = [(i, datetime.datetime(2020, 1, 1) + datetime.timedelta(hours=7 * i) if i % 5 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "n long, t timestamp_ntz")
+    jdbc.write_table(df, url, "TIMED")
+    back = jdbc.read_partitioned(spark, url, "TIMED", "t", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.n for r in back.collect()) == list(range(40))
+    numbered = jdbc.read_partitioned(spark, url, "TIMED", "n", num_partitions=3)
+    assert sorted(r.n for r in numbered.collect()) == list(range(40))
+
+
+def test_landing_zone_option_shifts_times(spark):
+    values = {c: None for c in RECORD_COLUMNS}
+    values.update(id="A-1", severity=2, state="TX", start_time=1454910360000)
+    df = spark.createDataFrame([tuple(values[c] for c in RECORD_COLUMNS)], landing_schema())
+    shifted = to_warehouse_rows(df, source_tz="Europe/Moscow").first()
+    assert shifted.start_time == datetime.datetime(2016, 2, 8, 8, 46)
