@@ -7,7 +7,7 @@ A multi-line file cannot be split, so parallelism comes from the number of files
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,28 +27,46 @@ CSV_OPTIONS = {
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
+# Bits of ``line_no`` that hold the position of a line inside its file.
+_POSITION_BITS = 33
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    null_tokens: list[str] = NULL_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
     """Read headed export files with every column as text.
 
     Values that are exactly a null token become null. Each line gets ``file_name``,
-    ``arrived_at`` (the file's modification time) and ``line_no``, an id taken at the
-    scan that grows with the position inside a file. A missing path is an error.
+    ``arrived_at`` (the file's modification time) and ``line_no``, which orders lines by
+    file arrival (then file name) and by position inside the file, so "first delivered"
+    has a meaning across files. With ``multiline`` (needed for quoted newlines) a file is
+    read whole by one task, which is what makes the position inside the file available;
+    without it, files are split and ``line_no`` only orders lines within a split. The
+    file ranking is a window over one row per file, not per line. A missing path is an
+    error.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    options = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
+    raw = spark.read.options(**options).option("mode", "FAILFAST").csv(path)
     tokens = list(null_tokens)
-    cleaned = raw.select(
+    values = [F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns]
+    lines = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        *[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns],
+        F.monotonically_increasing_id().alias("_scan_id"),
+        *values,
     )
-    return cleaned.withColumn("line_no", F.monotonically_increasing_id()).select(
-        "line_no", "file_name", "arrived_at", *[c for c in raw.columns]
+    files = lines.select("file_name", "arrived_at").distinct()
+    ranked = files.withColumn(
+        "_file_rank", F.dense_rank().over(Window.orderBy("arrived_at", "file_name")).cast("long")
+    )
+    position = F.col("_scan_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    line_no = F.shiftleft(F.col("_file_rank"), _POSITION_BITS) + position
+    return lines.join(ranked.select("file_name", "_file_rank"), "file_name").select(
+        line_no.alias("line_no"), "file_name", "arrived_at", *raw.columns
     )
-
-
-# Rows per written CSV file. Files with quoted newlines are read whole by one task, so
-# capping their size keeps later reads parallel.
-MAX_ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -280,3 +280,15 @@ def test_landing_zone_option_shifts_times(spark):
     df = spark.createDataFrame([tuple(values[c] for c in RECORD_COLUMNS)], landing_schema())
     shifted = to_warehouse_rows(df, source_tz="Europe/Moscow").first()
     assert shifted.start_time == datetime.datetime(2016, 2, 8, 8, 46)
+
+
+def test_raw_lines_are_numbered_by_file_arrival_then_position(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, stamp, ids in [("b_late.csv", 2_000_000_000, ["A-3", "A-4"]), ("a_early.csv", 1_000_000_000, ["A-1", "A-2"])]:
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("ID,Description\n" + "".join(f'{i},"line\nof {i}"\n' for i in ids))
+        os.utime(path, (stamp, stamp))
+    rows = csvio.read_raw_csv(spark, folder).orderBy("line_no").collect()
+    assert [r["ID"] for r in rows] == ["A-1", "A-2", "A-3", "A-4"]
+    assert len({r.line_no for r in rows}) == 4
