@@ -7,6 +7,7 @@ score the held-out part. Queries over ``scored_rows`` evaluate stored prediction
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,7 +21,7 @@ from roadwise.ml import features as M
 from roadwise.ml import training as T
 from roadwise.operators.analytics import preview
 from roadwise.operators.landing import collapse_repeats, to_warehouse_rows
-from roadwise.runtime import new_work_dir
+from roadwise.runtime import new_work_dir, shared_root
 from roadwise.schema import CATEGORICAL_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS
 from roadwise.sources import csv as csvio
 from roadwise.sources.tables import accident_landing, accident_rows, scored_rows
@@ -153,9 +154,24 @@ def train_model(kind: str, train: DataFrame, test: DataFrame, roles: M.Roles, mo
     return TrainedModel(tuned, pred, metrics, model_path)
 
 
+def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where the chosen model of ``kind`` trained on ``data_dir`` is published: a fixed
+    place per input folder under the shared root, replaced by every training run."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/models/{digest}/{kind}"
+
+
 def _trained(spark: SparkSession, data_dir: str, kind: str) -> TrainedModel:
     train, test, roles = _train_and_test(spark, data_dir)
-    return train_model(kind, train, test, roles, f"{new_work_dir(spark, 'models')}/{kind}")
+    return train_model(kind, train, test, roles, model_path(spark, data_dir, kind))
+
+
+def published_model(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """The published model of ``kind`` for ``data_dir``, trained first if none exists."""
+    path = model_path(spark, data_dir, kind)
+    if not csvio.path_exists(spark, f"{path}/metadata"):
+        _trained(spark, data_dir, kind)
+    return path
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +219,11 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the chosen random forest, also written as headed CSV."""
-    t = _trained(spark, data_dir, "random_forest")
+    """Held-out predictions of the published random forest, also written as headed CSV."""
+    _, test, _ = _train_and_test(spark, data_dir)
+    model = T.load_model(published_model(spark, data_dir, "random_forest"))
     path = f"{new_work_dir(spark, 'predictions')}/random_forest"
-    csvio.write_csv(t.test_predictions, path)
+    csvio.write_csv(T.predict(model, test, KEY), path)
     return csvio.read_csv(spark, path, schema=None).select(
         KEY, F.col("label").cast("double"), F.col("prediction").cast("double")
     )
@@ -241,12 +258,12 @@ def score_with_stored_model(model_path: str, rows: DataFrame, table: str | None
 
 
 def score_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the random forest, then score the landed rows with the stored model."""
-    t = _trained(spark, data_dir, "random_forest")
+    """Score the landed rows with the published random forest, loaded from storage."""
     from roadwise.plans.warehouse import new_warehouse
 
+    path = published_model(spark, data_dir, "random_forest")
     _, database = new_warehouse(spark, "scores")
-    return score_with_stored_model(t.model_path, landing_rows_for_scoring(spark, data_dir), f"{database}.landing_scores")
+    return score_with_stored_model(path, landing_rows_for_scoring(spark, data_dir), f"{database}.landing_scores")
 
 
 def train_severity_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,3 +111,22 @@ def test_small_grid_training_beats_or_matches_majority(spark, data_root):
     T.save_model(tuned.model, path)
     again = T.predict(T.load_model(path), test)
     assert pred.exceptAll(again).count() == 0
+
+
+def test_scoring_uses_the_published_model(spark, data_root):
+    import os
+
+    from roadwise.plans import training as PT
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    trained = PT._trained(spark, data_dir, "random_forest")
+    path = PT.published_model(spark, data_dir, "random_forest")
+    assert path == trained.model_path
+    scores = PT.score_landing_rows(spark, data_dir)
+    direct = PT.score_with_stored_model(trained.model_path, PT.landing_rows_for_scoring(spark, data_dir))
+    assert scores.exceptAll(direct).count() == 0 and direct.exceptAll(scores).count() == 0
+    ids = [r.id for r in scores.collect()]
+    assert len(ids) == len(set(ids))
+    held_out = PT.predict_holdout(spark, data_dir)
+    again = PT.T.predict(trained.tuned.model, PT._train_and_test(spark, data_dir)[1])
+    assert held_out.exceptAll(again).count() == 0
