@@ -74,3 +74,11 @@ def majority_class_baseline(df: DataFrame, severity: str = "severity") -> DataFr
         share.alias("accuracy"),
         (share * F.lit(2.0) * share / (F.lit(1.0) + share)).alias("f1"),
     )
+
+
+def compare_models(results: Sequence[DataFrame]) -> DataFrame:
+    """One ``model, accuracy, f1`` row per evaluated model, from per-model metric rows."""
+    combined = results[0]
+    for other in results[1:]:
+        combined = combined.unionByName(other)
+    return combined.select("model", "accuracy", "f1")

@@ -164,3 +164,23 @@ def split_column(key: str = "id", seed: int = 17, train_share: float = 0.6) -> C
 def fold_column(key: str = "id", seed: int = 91, folds: int = 3) -> Column:
     """Fold number 0..folds-1 from a hash of the key and seed."""
     return F.floor(_unit_hash(F.col(key), seed) * F.lit(folds)).cast("int")
+
+
+def train_test_split(
+    df: DataFrame, train_share: float = 0.6, seed: int = 17, key: str | None = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into a train and a test part.
+
+    With ``key`` the part of each row is fixed by a hash of the key and the seed, so it
+    does not change with partitioning or reruns; without it, ``randomSplit`` is used,
+    whose assignment depends on how the rows are partitioned.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_share, 1.0 - train_share], seed=seed)
+        return train, test
+    part = split_column(key, seed, train_share)
+    marked = df.withColumn("_part", part)
+    return (
+        marked.where(F.col("_part") == "train").drop("_part"),
+        marked.where(F.col("_part") == "test").drop("_part"),
+    )

@@ -259,7 +259,11 @@ def earliest_records(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 5, tag: str | None = None) -> DataFrame:
-    """The first ``n`` rows, optionally behind a literal ``tag`` column."""
+def preview(
+    df: DataFrame, n: int = 5, tag: str | None = None, order_by: Sequence[Column] | None = None
+) -> DataFrame:
+    """``n`` rows (the first ``n`` by ``order_by`` when given), optionally behind a literal
+    ``tag`` column."""
     cols = ([F.lit(tag).alias("tag")] if tag is not None else []) + [F.col(c) for c in df.columns]
-    return df.select(*cols).limit(n)
+    picked = df.orderBy(*order_by) if order_by else df
+    return picked.select(*cols).limit(n)

@@ -287,7 +287,7 @@ def run_training(rows: DataFrame, out_dir: str) -> DataFrame:
         t = train_model(kind, train, test, roles, f"{out_dir}/models/{kind}")
         csvio.write_csv(t.test_predictions.select("label", "prediction"), f"{out_dir}/output/{kind}_predictions")
         results.append(t.metrics)
-    evaluation = results[0].unionByName(results[1])
+    evaluation = E.compare_models(results)
     csvio.write_csv(evaluation, f"{out_dir}/output/evaluation", single_file=True)
     split.unpersist()
     return csvio.read_csv(spark, f"{out_dir}/output/evaluation", None).select(

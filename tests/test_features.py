@@ -130,3 +130,12 @@ def test_scoring_uses_the_published_model(spark, data_root):
     held_out = PT.predict_holdout(spark, data_dir)
     again = PT.T.predict(trained.tuned.model, PT._train_and_test(spark, data_dir)[1])
     assert held_out.exceptAll(again).count() == 0
+
+
+def test_train_test_split_is_disjoint_and_complete(spark, data_dir):
+    frame = P.training_frame(spark, data_dir)
+    for key in ("id", None):
+        train, test = M.train_test_split(frame, key=key)
+        a = {r.id for r in train.select("id").collect()}
+        b = {r.id for r in test.select("id").collect()}
+        assert not (a & b) and (a | b) == {r.id for r in frame.select("id").collect()}
