@@ -171,23 +171,34 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
     """Ids on two or more lines: copies, first and last ``line_no``, files, and whether
     the copies' 46 values (trimmed, empty as null) disagree.
 
-    One aggregation: equal copies have equal smallest and largest value tuples, so
-    ``min(struct) <=> max(struct)`` decides agreement exactly, and both are merged
-    map-side like the counts.
+    Two plain aggregations, per (id, file) and then per id, so counting files needs no
+    distinct-aggregate rewrite. Equal copies have equal smallest and largest value tuples,
+    so ``min(struct) <=> max(struct)`` decides agreement exactly; every aggregate merges
+    map-side, so a hot id never gathers its lines in one task.
     """
     key = strip_ws(F.col("id"))
     values = F.struct(*[strip_or_null(F.col(c)).alias(c) for c in RECORD_COLUMNS])
-    return (
+    per_file = (
         feed.select(key.alias("id"), "line_no", "file_name", values.alias("_v"))
-        .groupBy("id")
+        .groupBy("id", "file_name")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.count_distinct("file_name").alias("files"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min("line_no").alias("_first"),
+            F.max("line_no").alias("_last"),
             F.min("_v").alias("_lo"),
             F.max("_v").alias("_hi"),
         )
+    )
+    return (
+        per_file.groupBy("id")
+        .agg(
+            F.sum("_n").alias("copies"),
+            F.min("_first").alias("first_line_no"),
+            F.max("_last").alias("last_line_no"),
+            F.count("file_name").alias("files"),
+            F.min("_lo").alias("_lo"),
+            F.max("_hi").alias("_hi"),
+        )
         .where(F.col("copies") >= 2)
         .select(
             "id", "copies", "first_line_no", "last_line_no", "files",
