@@ -140,7 +140,7 @@ class TrainedModel:
 
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, M.Roles]:
     frame, roles = _frame(spark, data_dir)
-    split = _split(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    split = _split(frame)
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), roles
 
 
@@ -247,10 +247,10 @@ def landing_rows_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.training_frame(batch, KEY)[0]
 
 
-def score_with_stored_model(model_path: str, rows: DataFrame, table: str | None = None) -> DataFrame:
+def score_with_stored_model(path: str, rows: DataFrame, table: str | None = None) -> DataFrame:
     """Load a stored pipeline and predict a class (0-3) for each row; optionally store
     the predictions as a table."""
-    pred = T.load_model(model_path).transform(rows).select(KEY, F.col("prediction").cast("double"))
+    pred = T.load_model(path).transform(rows).select(KEY, F.col("prediction").cast("double"))
     if table is not None:
         pred.write.mode("overwrite").saveAsTable(table)
         return rows.sparkSession.table(table)
