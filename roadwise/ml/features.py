@@ -116,24 +116,38 @@ def stateless_feature_steps() -> list:
     return [CyclicalTimeFeatures(inputCol="start_time"), EcefFeatures(latCol="start_lat", lngCol="start_lng")]
 
 
-def fitted_feature_steps(roles: Roles, scale: bool = True) -> list:
-    """Category indexing, assembly and scaling; these learn from the rows they are fitted on.
+def category_indexer(roles: Roles) -> StringIndexer:
+    """Index each categorical column by frequency rank (ties by value); values unseen at
+    fitting get the number of known values."""
+    return StringIndexer(
+        inputCols=roles.categorical,
+        outputCols=roles.indexed(),
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
 
-    Unseen categories get the index equal to the number of known values; rows with a
-    null or NaN feature are dropped at assembly; scaling divides by the sample standard
-    deviation without centring (a constant feature becomes 0.0).
-    """
-    steps = [
-        StringIndexer(
-            inputCols=roles.categorical,
-            outputCols=roles.indexed(),
-            handleInvalid="keep",
-            stringOrderType="frequencyDesc",
-        ),
-        VectorAssembler(inputCols=roles.feature_columns(), outputCol="features", handleInvalid="skip"),
-    ]
+
+def feature_assembler(roles: Roles) -> VectorAssembler:
+    """Assemble the features in the fixed order; rows with a null or NaN input are dropped."""
+    return VectorAssembler(inputCols=roles.feature_columns(), outputCol="features", handleInvalid="skip")
+
+
+def feature_scaler() -> StandardScaler:
+    """Divide each feature by its sample standard deviation, without centring; a constant
+    feature becomes 0.0."""
+    return StandardScaler(inputCol="features", outputCol="scaledFeatures", withMean=False, withStd=True)
+
+
+def index_categories(df: DataFrame, roles: Roles) -> DataFrame:
+    """Add ``<column>_idx`` for each categorical column, ranked over ``df`` itself."""
+    return category_indexer(roles).fit(df).transform(df)
+
+
+def fitted_feature_steps(roles: Roles, scale: bool = True) -> list:
+    """Category indexing, assembly and scaling; these learn from the rows they are fitted on."""
+    steps = [category_indexer(roles), feature_assembler(roles)]
     if scale:
-        steps.append(StandardScaler(inputCol="features", outputCol="scaledFeatures", withMean=False, withStd=True))
+        steps.append(feature_scaler())
     return steps
 
 

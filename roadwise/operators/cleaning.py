@@ -90,6 +90,12 @@ def dedupe_keep_first(df: DataFrame, key: Column, order: str = "line_no") -> Dat
     return mark_first(df, key, order).where(F.col("_is_first")).select(*cols)
 
 
+def filter_valid_coordinates(df: DataFrame, lat: str = "start_lat", lng: str = "start_lng") -> DataFrame:
+    """Keep rows whose (already trimmed) coordinates are plain decimals in range; the
+    columns stay text."""
+    return df.where(start_position_ok(F.col(lat), F.col(lng)))
+
+
 def valid_start_coordinates(feed: DataFrame, lat: str = "start_lat", lng: str = "start_lng") -> DataFrame:
     """``line_no, start_lat, start_lng`` (as doubles) of lines with a usable start position."""
     lat_t, lng_t = strip_ws(F.col(lat)), strip_ws(F.col(lng))
