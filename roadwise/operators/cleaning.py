@@ -177,15 +177,22 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
     """Ids on two or more lines: copies, first and last ``line_no``, files, and whether
     the copies' 46 values (trimmed, empty as null) disagree.
 
-    Two plain aggregations, per (id, file) and then per id, so counting files needs no
-    distinct-aggregate rewrite. Equal copies have equal smallest and largest value tuples,
-    so ``min(struct) <=> max(struct)`` decides agreement exactly; every aggregate merges
-    map-side, so a hot id never gathers its lines in one task.
+    First a narrow count of lines per id finds the repeated ids; only their lines then
+    go through the exact comparison, two plain aggregations per (id, file) and per id.
+    Equal copies have equal smallest and largest value tuples, so
+    ``min(struct) <=> max(struct)`` decides agreement exactly. Every aggregate merges
+    map-side, so a hot id never gathers its lines in one task; the set of repeated ids
+    is joined back by adaptive execution (broadcast when measured small, otherwise a
+    shuffle join with skew splitting).
     """
-    key = strip_ws(F.col("id"))
+    keyed = feed.withColumn("_id", strip_ws(F.col("id")))
+    repeated = (
+        keyed.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_id")
+    )
     values = F.struct(*[strip_or_null(F.col(c)).alias(c) for c in RECORD_COLUMNS])
     per_file = (
-        feed.select(key.alias("id"), "line_no", "file_name", values.alias("_v"))
+        keyed.join(repeated, "_id", "left_semi")
+        .select(F.col("_id").alias("id"), "line_no", "file_name", values.alias("_v"))
         .groupBy("id", "file_name")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -205,7 +212,6 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
             F.min("_lo").alias("_lo"),
             F.max("_hi").alias("_hi"),
         )
-        .where(F.col("copies") >= 2)
         .select(
             "id", "copies", "first_line_no", "last_line_no", "files",
             (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing"),
