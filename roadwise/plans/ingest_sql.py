@@ -149,3 +149,12 @@ SELECT arrival_year, count(*) AS lines, count(d) AS timed_lines,
        max(d) AS max_days_late
 FROM t GROUP BY arrival_year ORDER BY arrival_year
 """
+
+# The streaming cleaner ends with exactly the batch cleaner's rows.
+STREAM_CLEAN_FEED_SQL = CLEAN_ACCIDENT_FEED_SQL
+
+STREAM_DAILY_SEVERITY_COUNTS_SQL = f"""
+SELECT CAST(substr(start_time, 1, 10) AS DATE) AS day, CAST(severity AS INTEGER) AS severity,
+       count(*) AS accident_count
+FROM ({CLEAN_ACCIDENT_FEED_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
+"""
