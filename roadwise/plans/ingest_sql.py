@@ -158,3 +158,36 @@ SELECT CAST(substr(start_time, 1, 10) AS DATE) AS day, CAST(severity AS INTEGER)
        count(*) AS accident_count
 FROM ({CLEAN_ACCIDENT_FEED_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def _typed_value(c: str) -> str:
+    from roadwise.schema import DOUBLE_COLUMNS, INT_COLUMNS, TIME_COLUMNS
+
+    if c in INT_COLUMNS:
+        return f"CAST({c} AS INTEGER) AS {c}"
+    if c in DOUBLE_COLUMNS:
+        return f"CAST({c} AS DOUBLE) AS {c}"
+    if c in TIME_COLUMNS:
+        # Fractions of a second are kept to the microsecond (truncated).
+        return f"CAST(regexp_extract({c}, '^([^.]*(\\.[0-9]{{1,6}})?)', 1) AS TIMESTAMP) AS {c}"
+    return c
+
+
+TYPED_ACCIDENT_LOAD_SQL = (
+    "SELECT " + ", ".join(_typed_value(c) for c in RECORD_COLUMNS) + f" FROM ({CLEAN_ACCIDENT_FEED_SQL})"
+)
+
+# The staging table holds exactly the typed rows.
+STAGE_ACCIDENTS_DATABASE_SQL = TYPED_ACCIDENT_LOAD_SQL
+
+
+def _warehouse_order() -> str:
+    return ", ".join([c for c in RECORD_COLUMNS if c != "state"] + ["state"])
+
+
+INGEST_TO_WAREHOUSE_SQL = (
+    f"SELECT {_warehouse_order()} FROM ({TYPED_ACCIDENT_LOAD_SQL}) WHERE state IS NOT NULL"
+)
+
+# Incremental runs over the whole feed end with the full ingest's table.
+RESUME_FEED_INGEST_SQL = INGEST_TO_WAREHOUSE_SQL

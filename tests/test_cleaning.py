@@ -103,3 +103,20 @@ def test_ingest_stops_before_writing_on_broken_rules(spark, data_root):
     with pytest.raises(ConstraintViolation):
         I.ingest_feed_to_warehouse(spark, accident_feed(spark, data_dir), work, f"{database}.accidents")
     assert not spark.catalog.tableExists(f"{database}.accidents")
+
+
+def test_typed_and_warehouse_results_match_sql(spark, data_root):
+    import os
+
+    from roadwise.plans.database import stage_accidents_database
+    from roadwise.plans.streams import resume_feed_ingest
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    con = duck(data_dir)
+    for query, sql in [
+        (I.typed_accident_load, S.TYPED_ACCIDENT_LOAD_SQL),
+        (stage_accidents_database, S.STAGE_ACCIDENTS_DATABASE_SQL),
+        (I.ingest_to_warehouse, S.INGEST_TO_WAREHOUSE_SQL),
+        (resume_feed_ingest, S.RESUME_FEED_INGEST_SQL),
+    ]:
+        assert_same(rows_of_spark(query(spark, data_dir)), rows_of_sql(con, sql), ordered=False, tol=1e-12)
