@@ -103,3 +103,45 @@ SELECT model_name,
   sum(f1 * support) / sum(support) AS f1
 FROM p GROUP BY model_name
 """
+
+
+def _feature_vectors_sql() -> str:
+    # After the training defaults only the position features (list items 18-20, from a
+    # NaN coordinate) can be NaN; such rows are dropped as the assembler drops them.
+    ranks = "\n".join(
+        f"LEFT JOIN (SELECT value, idx FROM ranks WHERE feature = '{c}') r_{c} ON r_{c}.value = f.{c}"
+        for c in CATEGORICAL_COLUMNS
+    )
+    parts = (
+        [f"CAST(r_{c}.idx AS DOUBLE)" for c in CATEGORICAL_COLUMNS]
+        + [
+            "CAST(year(start_time) AS DOUBLE)",
+            f"sin((month(start_time) - 1) * {_TWO_PI} / 11)", f"cos((month(start_time) - 1) * {_TWO_PI} / 11)",
+            f"sin((day(start_time) - 1) * {_TWO_PI} / 30)", f"cos((day(start_time) - 1) * {_TWO_PI} / 30)",
+            f"sin(hour(start_time) * {_TWO_PI} / 23)", f"cos(hour(start_time) * {_TWO_PI} / 23)",
+            f"{WGS84_A} / sqrt(1 - {WGS84_E2} * sin(radians(start_lat)) ^ 2) * cos(radians(start_lat)) * cos(radians(start_lng))",
+            f"{WGS84_A} / sqrt(1 - {WGS84_E2} * sin(radians(start_lat)) ^ 2) * cos(radians(start_lat)) * sin(radians(start_lng))",
+            f"{WGS84_A} / sqrt(1 - {WGS84_E2} * sin(radians(start_lat)) ^ 2) * (1 - {WGS84_E2}) * sin(radians(start_lat))",
+        ]
+        + [f"f.{c}" for c in NUMERIC_COLUMNS]
+        + [f"f.{c}" for c in FLAG_COLUMNS]
+    )
+    return f"""
+WITH f AS ({TRAINING_FRAME_SQL}),
+ranks AS ({CATEGORY_INDEXES_SQL}),
+v AS (SELECT f.id, f.label, list_value({", ".join(parts)}) AS features FROM f
+{ranks})
+SELECT id, label, features FROM v
+WHERE NOT (isnan(features[18]) OR isnan(features[19]) OR isnan(features[20]))
+"""
+
+
+FEATURE_VECTORS_SQL = _feature_vectors_sql()
+
+SCALED_FEATURE_VECTORS_SQL = f"""
+WITH v AS ({FEATURE_VECTORS_SQL}),
+e AS (SELECT id, label, i, features[i] AS x FROM v, range(1, 42) t(i)),
+s AS (SELECT i, stddev_samp(x) AS sd FROM e GROUP BY i)
+SELECT id, label, list(CASE WHEN sd = 0 OR sd IS NULL THEN 0.0 ELSE x / sd END ORDER BY e.i) AS scaled
+FROM e JOIN s USING (i) GROUP BY id, label
+"""

@@ -32,3 +32,15 @@ WITH batch AS (SELECT DISTINCT * FROM ({_landing_as_warehouse()}))
 SELECT {_WAREHOUSE_LIST} FROM accident_rows WHERE id NOT IN (SELECT id FROM batch)
 UNION ALL SELECT * FROM batch
 """
+
+# Column names, SQL types, positions and partition role of a table loaded from the
+# warehouse rows, read from the engine's own catalog of that table.
+DESCRIBE_WAREHOUSE_TABLE_SQL = """
+SELECT column_name AS col_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS position,
+       column_name = 'state' AS is_partition
+FROM information_schema.columns WHERE table_name = 'accident_rows'
+"""

@@ -30,6 +30,8 @@ CASES = [
     (P.confusion_counts, S.CONFUSION_COUNTS_SQL, None),
     (P.per_class_metrics, S.PER_CLASS_METRICS_SQL, None),
     (P.evaluate_predictions, S.EVALUATE_PREDICTIONS_SQL, None),
+    (P.feature_vectors, S.FEATURE_VECTORS_SQL, None),
+    (P.scaled_feature_vectors, S.SCALED_FEATURE_VECTORS_SQL, None),
 ]
 
 
