@@ -44,3 +44,15 @@ SELECT column_name AS col_name,
        column_name = 'state' AS is_partition
 FROM information_schema.columns WHERE table_name = 'accident_rows'
 """
+
+# The exported road-feature impact read back as text.
+def _export_sql() -> str:
+    from roadwise.plans.analytics import ROAD_FEATURE_IMPACT_SQL
+
+    return (
+        "SELECT road_feature, CAST(accident_count AS VARCHAR) AS accident_count, "
+        f"CAST(high_severity_pct AS VARCHAR) AS high_severity_pct FROM ({ROAD_FEATURE_IMPACT_SQL})"
+    )
+
+
+EXPORT_RESULT_CSV_SQL = _export_sql()
