@@ -276,6 +276,12 @@ def approx_distinct_cities_by_state(spark: SparkSession, data_dir: str) -> DataF
     return P.distinct_count_by(accident_rows(spark, data_dir), "state", "city", "approx_cities")
 
 
+# The distinct-city count is exact, which the estimate's tolerance allows.
+APPROX_DISTINCT_CITIES_BY_STATE_SQL = """
+SELECT state, CAST(count(DISTINCT city) AS DOUBLE) AS approx_cities FROM accident_rows GROUP BY state
+"""
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of incident duration per severity."""
     return P.approx_duration_quantiles(accident_rows(spark, data_dir))
@@ -290,3 +296,12 @@ def duration_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport weather stations on at least one per cent of accidents, with counts."""
     return P.frequent_values(accident_rows(spark, data_dir), "airport_code", 0.01, "est_count")
+
+
+# Exact counts of the codes on at least one per cent of all rows.
+APPROX_TOP_AIRPORTS_SQL = """
+SELECT airport_code, CAST(n AS DOUBLE) AS est_count FROM (
+  SELECT airport_code, count(*) AS n, sum(count(*)) OVER () AS total FROM accident_rows GROUP BY airport_code)
+WHERE airport_code IS NOT NULL AND n >= 0.01 * total
+ORDER BY est_count DESC, airport_code
+"""

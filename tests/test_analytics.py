@@ -28,6 +28,8 @@ CASES = [
     (Q.monthly_accident_counts, Q.MONTHLY_ACCIDENT_COUNTS_SQL, True),
     (Q.severity_by_weekday, Q.SEVERITY_BY_WEEKDAY_SQL, True),
     (Q.null_counts_by_column, Q.NULL_COUNTS_BY_COLUMN_SQL, False),
+    (Q.approx_distinct_cities_by_state, Q.APPROX_DISTINCT_CITIES_BY_STATE_SQL, False),
+    (Q.approx_top_airports, Q.APPROX_TOP_AIRPORTS_SQL, True),
 ]
 
 
