@@ -18,6 +18,7 @@ DEFAULT_PERIODS = (11, 30, 23)
 
 
 def cyclical_columns(ts: Column, periods: tuple[int, int, int] = DEFAULT_PERIODS) -> dict[str, Column]:
+    """``year_num`` and sine/cosine of month, day of month and hour of ``ts``; null gives null."""
     month_period, day_period, hour_period = periods
     two_pi = 2.0 * math.pi
     month = (F.month(ts) - F.lit(1)).cast("double") * F.lit(two_pi / month_period)

@@ -75,6 +75,7 @@ def impute_defaults(df: DataFrame, roles: Roles) -> DataFrame:
 
 
 def label_column(severity: str = "severity") -> Column:
+    """Class label ``severity - 1`` as a double, so severities 1-4 become 0-3."""
     return (F.col(severity) - F.lit(1.0)).cast("double")
 
 
@@ -160,6 +161,7 @@ def feature_pipeline(roles: Roles, classifier=None, scale: bool = True) -> Pipel
 
 
 def as_array(c: str) -> Column:
+    """A vector column as an array of doubles."""
     return vector_to_array(F.col(c), "float64")
 
 

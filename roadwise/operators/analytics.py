@@ -130,10 +130,12 @@ def banded_severity(df: DataFrame, column: str, edges: Sequence[float], labels:
 
 
 def wind_speed_severity(df: DataFrame) -> DataFrame:
+    """High-severity rate per wind-speed band (edges 5, 15, 25, 35 mph)."""
     return banded_severity(df, "wind_speed_mph", WIND_SPEED_EDGES, WIND_SPEED_LABELS)
 
 
 def visibility_severity(df: DataFrame) -> DataFrame:
+    """High-severity rate per visibility band (edges 1, 3, 7, 10 miles)."""
     return banded_severity(df, "visibility_mi", VISIBILITY_EDGES, VISIBILITY_LABELS)
 
 
@@ -165,6 +167,7 @@ def hourly_counts(df: DataFrame, time_col: str = "start_time", tz: str | None =
 
 
 def severity_by_hour(df: DataFrame, time_col: str = "start_time") -> DataFrame:
+    """High-severity rate per hour of the wall-clock time."""
     rows = df.where(F.col(time_col).isNotNull()).select(F.hour(time_col).alias("hour"), "severity")
     return high_severity_rate(rows, ["hour"]).orderBy("hour")
 
@@ -193,6 +196,7 @@ def high_severity_by(df: DataFrame, key: str) -> DataFrame:
 
 
 def state_share_of_accidents(df: DataFrame) -> DataFrame:
+    """Rows per state and their share of all rows, largest first."""
     counts = df.groupBy("state").agg(F.count(F.lit(1)).alias("accident_count"))
     return share_of_total(counts, "accident_count").orderBy(
         F.col("accident_count").desc(), F.col("state").asc_nulls_first()
@@ -223,6 +227,7 @@ def severity_by_weekday(df: DataFrame, time_col: str = "start_time") -> DataFram
 
 
 def monthly_accident_counts(df: DataFrame, time_col: str = "start_time") -> DataFrame:
+    """Rows per calendar month ('YYYY-MM') of the wall-clock time."""
     return (
         df.where(F.col(time_col).isNotNull())
         .groupBy(F.date_format(time_col, "yyyy-MM").alias("month"))
@@ -232,6 +237,7 @@ def monthly_accident_counts(df: DataFrame, time_col: str = "start_time") -> Data
 
 
 def row_count(df: DataFrame, out: str = "accidents_count") -> DataFrame:
+    """One row holding the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(out))
 
 

@@ -114,6 +114,7 @@ def load_typed_csv(spark: SparkSession, path: str, fallback: str | None = None)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the session can reach."""
     return _exists(spark, path)
 
 
