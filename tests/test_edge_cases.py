@@ -292,3 +292,31 @@ def test_raw_lines_are_numbered_by_file_arrival_then_position(spark):
     rows = csvio.read_raw_csv(spark, folder).orderBy("line_no").collect()
     assert [r["ID"] for r in rows] == ["A-1", "A-2", "A-3", "A-4"]
     assert len({r.line_no for r in rows}) == 4
+
+
+def test_csv_exports_clean_like_the_feed_table(spark, data_root):
+    import csv
+
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(data_dir, "accident_feed.parquet")).to_pylist()
+    folder = tempfile.mkdtemp(prefix="run-")
+    by_file: dict[str, list] = {}
+    for row in sorted(table, key=lambda r: r["line_no"]):
+        by_file.setdefault(row["file_name"], []).append(row)
+    for i, (name, rows) in enumerate(sorted(by_file.items(), key=lambda kv: kv[1][0]["line_no"])):
+        path = os.path.join(folder, f"{i:05d}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            writer = csv.writer(fh, quoting=csv.QUOTE_MINIMAL, lineterminator="\n")
+            writer.writerow(RECORD_COLUMNS)
+            for r in rows:
+                writer.writerow(["" if r[c] is None else r[c] for c in RECORD_COLUMNS])
+        stamp = rows[0]["arrived_at"].timestamp()
+        os.utime(path, (stamp, stamp))
+    from_files = C.clean(csvio.read_raw_csv(spark, folder))
+    from roadwise.sources.tables import accident_feed
+
+    from_table = C.clean(accident_feed(spark, data_dir))
+    assert from_files.count() == from_table.count()
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
