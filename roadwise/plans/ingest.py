@@ -55,6 +55,13 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return csvio.read_csv(spark, path, clean_schema())
 
 
+def clean_export_files(spark: SparkSession, export_path: str, out_dir: str) -> DataFrame:
+    """Cleaning job over a folder of headed CSV export files (all values read as text);
+    fails if the path is missing. Returns the clean dataset as written under ``out_dir``."""
+    run = run_cleaning(csvio.read_raw_csv(spark, export_path), out_dir)
+    return read_clean(spark, run.clean_path)
+
+
 def trim_and_blank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw value without surrounding white space; values left empty become null."""
     return C.trim_and_blank(accident_feed(spark, data_dir))

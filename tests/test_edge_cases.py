@@ -314,7 +314,9 @@ def test_csv_exports_clean_like_the_feed_table(spark, data_root):
                 writer.writerow(["" if r[c] is None else r[c] for c in RECORD_COLUMNS])
         stamp = rows[0]["arrived_at"].timestamp()
         os.utime(path, (stamp, stamp))
-    from_files = C.clean(csvio.read_raw_csv(spark, folder))
+    from roadwise.plans.ingest import clean_export_files
+
+    from_files = clean_export_files(spark, folder, tempfile.mkdtemp(prefix="run-"))
     from roadwise.sources.tables import accident_feed
 
     from_table = C.clean(accident_feed(spark, data_dir))
