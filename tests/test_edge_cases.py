@@ -322,3 +322,18 @@ def test_csv_exports_clean_like_the_feed_table(spark, data_root):
     from_table = C.clean(accident_feed(spark, data_dir))
     assert from_files.count() == from_table.count()
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+def test_typed_load_falls_back_to_the_raw_export(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    raw = os.path.join(folder, "raw.csv")
+    values = {c: "" for c in RECORD_COLUMNS}
+    values.update(id="A-1", source="Source1", severity="3", start_time="2020-02-03 04:05:06",
+                  start_lat="30.5", start_lng="-90.25", state="FL", zipcode="00501", amenity="True")
+    with open(raw, "w", encoding="utf-8") as fh:
+        fh.write(",".join(RECORD_COLUMNS) + "\n" + ",".join(values[c] for c in RECORD_COLUMNS) + "\n")
+    row = csvio.load_typed_csv(spark, os.path.join(folder, "absent_clean"), fallback=raw).first()
+    assert (row.id, row.severity, row.zipcode, row.amenity) == ("A-1", 3, "00501", True)
+    assert row.start_time == datetime.datetime(2020, 2, 3, 4, 5, 6)
+    with pytest.raises(FileNotFoundError):
+        csvio.load_typed_csv(spark, os.path.join(folder, "absent_clean"))
