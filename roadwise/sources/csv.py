@@ -31,44 +31,59 @@ CSV_OPTIONS = {
 _POSITION_BITS = 33
 
 
-def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    null_tokens: list[str] = NULL_TOKENS,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read headed export files with every column as text.
-
-    Values that are exactly a null token become null. Each line gets ``file_name``,
-    ``arrived_at`` (the file's modification time) and ``line_no``, which orders lines by
-    file arrival (then file name) and by position inside the file, so "first delivered"
-    has a meaning across files. With ``multiline`` (needed for quoted newlines) a file is
-    read whole by one task, which is what makes the position inside the file available;
-    without it, files are split and ``line_no`` only orders lines within a split. The
-    file ranking is a window over one row per file, not per line. A missing path is an
-    error.
-    """
-    options = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
-    raw = spark.read.options(**options).option("mode", "FAILFAST").csv(path)
+def raw_lines(raw: DataFrame, null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
+    """Text values of headed export files, batch or streaming, with ``file_name`` and
+    ``arrived_at`` (the file's modification time); exact null tokens become null."""
     tokens = list(null_tokens)
     values = [F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns]
-    lines = raw.select(
+    return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("_scan_id"),
         *values,
     )
-    files = lines.select("file_name", "arrived_at").distinct()
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, ordering lines by file arrival (then file name) and by position
+    inside the file, and put it first.
+
+    Positions come from an id taken at the scan, which grows with the position inside a
+    file when files are read whole (``multiLine``). The file ranking is a window over one
+    row per file, not per line.
+    """
+    data_columns = [c for c in lines.columns if c not in ("file_name", "arrived_at")]
+    scanned = lines.withColumn("_scan_id", F.monotonically_increasing_id())
+    files = scanned.select("file_name", "arrived_at").distinct()
     ranked = files.withColumn(
         "_file_rank", F.dense_rank().over(Window.orderBy("arrived_at", "file_name")).cast("long")
     )
     position = F.col("_scan_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     line_no = F.shiftleft(F.col("_file_rank"), _POSITION_BITS) + position
-    return lines.join(ranked.select("file_name", "_file_rank"), "file_name").select(
-        line_no.alias("line_no"), "file_name", "arrived_at", *raw.columns
+    return scanned.join(ranked.select("file_name", "_file_rank"), "file_name").select(
+        line_no.alias("line_no"), "file_name", "arrived_at", *data_columns
     )
 
 
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    null_tokens: list[str] = NULL_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
+    """Read headed export files with every column as text.
+
+    Values that are exactly a null token become null. Each line gets ``file_name``,
+    ``arrived_at`` and ``line_no`` (see ``number_lines``), so "first delivered" has a
+    meaning across files. With ``multiline`` (needed for quoted newlines) a file is read
+    whole by one task, which is what makes the position inside the file available;
+    without it, files are split and ``line_no`` only orders lines within a split. A
+    missing path is an error.
+    """
+    options = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
+    raw = spark.read.options(**options).option("mode", "FAILFAST").csv(path)
+    return number_lines(raw_lines(raw, null_tokens))
+
+
 # Rows per written CSV file. Files with quoted newlines are read whole by one task, so
 # capping their size keeps later reads parallel.
 MAX_ROWS_PER_FILE = 500_000
