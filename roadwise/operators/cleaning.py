@@ -267,3 +267,19 @@ def delivery_lateness(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
         .select("arrival_year", "lines", "timed_lines", "late_lines", "late_share", "max_days_late")
         .orderBy("arrival_year")
     )
+
+
+def repeat_delivery_rate(classified: DataFrame) -> DataFrame:
+    """Per arrival month of the export files: lines, lines repeating an id delivered
+    before, and their share (percent, half-up to 2 decimals)."""
+    from roadwise.functions.rates import percent_half_up
+
+    return (
+        classified.groupBy(F.date_format("arrived_at", "yyyy-MM").alias("arrival_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("outcome") == DUPLICATE_ID).alias("repeated_lines"),
+        )
+        .withColumn("repeat_share", percent_half_up(F.col("repeated_lines"), F.col("lines")))
+        .orderBy("arrival_month")
+    )

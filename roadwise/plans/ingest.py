@@ -117,6 +117,12 @@ def feed_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.delivery_lateness(accident_feed(spark, data_dir), 30)
 
 
+def repeat_delivery_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival month: the share of export lines that repeat an earlier incident id,
+    to watch how often the feed resends incidents."""
+    return C.repeat_delivery_rate(C.classify_feed(accident_feed(spark, data_dir)))
+
+
 def typed_accident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed, then load the clean CSV into the typed staging layout."""
     run = run_cleaning(accident_feed(spark, data_dir), new_work_dir(spark, "typed-load"))

@@ -191,3 +191,10 @@ INGEST_TO_WAREHOUSE_SQL = (
 
 # Incremental runs over the whole feed end with the full ingest's table.
 RESUME_FEED_INGEST_SQL = INGEST_TO_WAREHOUSE_SQL
+
+REPEAT_DELIVERY_RATE_BY_MONTH_SQL = f"""
+SELECT strftime(arrived_at, '%Y-%m') AS arrival_month, count(*) AS lines,
+       count(*) FILTER (WHERE outcome = 'duplicate_id') AS repeated_lines,
+       ((20000 * count(*) FILTER (WHERE outcome = 'duplicate_id') + count(*)) // (2 * count(*))) / 100.0 AS repeat_share
+FROM ({_sql_classified()}) GROUP BY 1 ORDER BY 1
+"""

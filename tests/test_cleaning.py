@@ -21,6 +21,7 @@ CASES = [
     (I.accident_constraint_check, S.ACCIDENT_CONSTRAINT_CHECK_SQL),
     (I.clean_accident_feed, S.CLEAN_ACCIDENT_FEED_SQL),
     (I.feed_delivery_lateness, S.FEED_DELIVERY_LATENESS_SQL),
+    (I.repeat_delivery_rate_by_month, S.REPEAT_DELIVERY_RATE_BY_MONTH_SQL),
 ]
 
 
