@@ -26,7 +26,7 @@ from roadwise.llm.components import connected_components
 
 BITS = 64
 #: Fingerprints from which the plan of a search is estimated.
-PLANNING_SAMPLE = 4000
+PLANNING_SAMPLE = 1000
 #: A key shared by more fingerprints is searched by masked bits rather than pair by pair.
 LARGEST_BUCKET = 20_000
 #: Hashes whose bits are counted at once.
