@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwise.llm import decontaminate, mixing, quality, simhash, tokens
+from roadwise.llm import decontaminate, mixing, pages, passages, personal, quality, secrets, simhash, tokens
 from roadwise.llm.common import read_table, stored
+from roadwise.llm.spans import report
 from roadwise.runtime import new_work_dir
 
 #: Words in a shingle and bits that may differ for near-duplicate documents.
 SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
 #: The id that ends each document in the token shards.
 END_ID = 0
+#: Documents and pages whose text surrounds made-up training examples.
+TRAINING_TEXTS = 500
 
 
 def byte_tokenizer() -> str:
@@ -47,6 +50,34 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return figures.select("doc_id", *quality.FIGURES, failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    table = read_table(spark, folder, "pages")
+    some = [text for row in table.select("html").limit(TRAINING_TEXTS).collect() for node, text in pages.parse(row[0] or "").pieces if node >= 0]
+    text = pages.main_text(F.col("html"), pages.train_on_layouts(some))
+    return table.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier one."""
+    return passages.without_repeats(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by pattern and the places of all of it."""
+    docs = read_table(spark, folder, "documents")
+    some = [row[0] for row in docs.select("text").limit(TRAINING_TEXTS).collect()]
+    found = report(F.col("text"), personal.finder(personal.train(some)), personal.KINDS)
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by pattern and the places of all of them."""
+    docs = read_table(spark, folder, "documents")
+    found = report(F.col("text"), secrets.find, secrets.KINDS, [secrets.NOVEL])
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and how much they repeat."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
