@@ -81,7 +81,7 @@ def without_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     sentences = stored(coded.select("key", "text", "code").mapInArrow(explode, schema))
     place = F.struct(F.col("key").isNull().alias("last"), "key", "code", "number")
     firsts = sentences.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-    firsts = firsts.where("first <> final").select("digest", "first")
+    firsts = stored(firsts.where("first <> final").select("digest", "first"))
     later = sentences.join(firsts, "digest").where(place != F.col("first"))
     repeated = later.groupBy("key", "code").agg(F.collect_set("number").alias("repeated"))
 
