@@ -114,7 +114,7 @@ def category_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def stateless_feature_steps() -> list:
     """Time and position encodings; fixed formulas, nothing to fit."""
-    return [CyclicalTimeFeatures(inputCol="start_time"), EcefFeatures(latCol="start_lat", lngCol="start_lng")]
+    return [CyclicalTimeFeatures(inputCol="start_time"), EcefFeatures(inputCols=["start_lat", "start_lng"])]
 
 
 def category_indexer(roles: Roles) -> StringIndexer:

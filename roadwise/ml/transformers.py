@@ -6,10 +6,12 @@ wherever this module can be imported.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +39,12 @@ class CyclicalTimeFeatures(Transformer, HasInputCol, DefaultParamsReadable, Defa
         return dataset.withColumns(cyclical_columns(F.col(self.getInputCol()), periods))
 
 
-class EcefFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``ecef_x, ecef_y, ecef_z`` from latitude and longitude in degrees (WGS84)."""
-
-    latCol = Param(Params._dummy(), "latCol", "latitude column", typeConverter=TypeConverters.toString)
-    lngCol = Param(Params._dummy(), "lngCol", "longitude column", typeConverter=TypeConverters.toString)
+class EcefFeatures(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``ecef_x, ecef_y, ecef_z`` from two columns, latitude and longitude in degrees (WGS84)."""
 
-    @keyword_only
-    def __init__(self, latCol: str = "start_lat", lngCol: str = "start_lng"):
+    def __init__(self, inputCols: Sequence[str] = ("start_lat", "start_lng")):
         super().__init__()
-        self._setDefault(latCol="start_lat", lngCol="start_lng")
-        kwargs = self._input_kwargs
-        self._set(**kwargs)
+        self.set(self.inputCols, list(inputCols))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        lat = F.col(self.getOrDefault(self.latCol))
-        lng = F.col(self.getOrDefault(self.lngCol))
-        return dataset.withColumns(ecef_columns(lat, lng))
+        return dataset.withColumns(ecef_columns(*map(F.col, self.getInputCols())))

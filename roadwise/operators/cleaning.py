@@ -10,9 +10,9 @@ The raw feed holds one row per line of an export file: ``line_no`` (delivery ord
 4. only lines whose start latitude and longitude are plain decimals inside
    [-90, 90] and [-180, 180] are kept, so an id whose first line fails disappears.
 
-"First line per id" is found without a window over the id: ``min(line_no)`` per id is a
-partial aggregation (a hot id is reduced map-side before the shuffle), and the result is
-joined back on the unique ``line_no``, which carries no skew.
+"First line per id" is found without a window over the id: the first ``line_no`` and the
+number of lines per id are a partial aggregation (a hot id is reduced map-side before the
+shuffle), and only ids on several lines are joined back.
 """
 
 from __future__ import annotations
@@ -73,15 +73,22 @@ def start_position_ok(lat: Column, lng: Column) -> Column:
 def mark_first(df: DataFrame, key: Column, order: str = "line_no", out: str = "_is_first") -> DataFrame:
     """Add ``out``: true on the row with the smallest ``order`` among rows sharing ``key``.
 
-    ``order`` must be unique. Null keys form one group.
+    ``order`` must be unique. Null keys form one group. The joined side holds only keys
+    that several rows share, which adaptive execution broadcasts if they prove to be few.
     """
-    firsts = (
+    repeated = (
         df.select(key.alias("_key"), F.col(order))
         .groupBy("_key")
-        .agg(F.min(order).alias(order))
-        .select(order, F.lit(True).alias(out))
+        .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_key", "_first")
+    )
+    first = F.col("_first").isNull() | (F.col("_first") == F.col(order))
+    return (
+        df.join(repeated, key.eqNullSafe(F.col("_key")), "left")
+        .withColumn(out, first)
+        .drop("_key", "_first")
     )
-    return df.join(firsts, on=order, how="left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 
 def dedupe_keep_first(df: DataFrame, key: Column, order: str = "line_no") -> DataFrame:
@@ -145,17 +152,22 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(classified: DataFrame) -> DataFrame:
-    """Six counts of one cleaning run, from a single aggregation over the labelled lines."""
+def quality_counts() -> list[Column]:
+    """The six counts of one cleaning run, as aggregates over its labelled lines."""
     kept = F.col("outcome") == KEPT
-    return classified.agg(
+    return [
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(kept).alias("clean_rows"),
         (F.count(F.lit(1)) - F.count_if(kept)).alias("removed_rows"),
         F.count_if(kept & F.col("description").isNull()).alias("null_description"),
         F.count_if(kept & F.col("city").isNull()).alias("null_city"),
         F.count_if(kept & F.col("weather_condition").isNull()).alias("null_weather_condition"),
-    )
+    ]
+
+
+def quality_report(classified: DataFrame) -> DataFrame:
+    """Six counts of one cleaning run, from a single aggregation over the labelled lines."""
+    return classified.agg(*quality_counts())
 
 
 def file_audit(classified: DataFrame) -> DataFrame:
@@ -219,22 +231,19 @@ def duplicate_id_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def mark_seen_before(classified: DataFrame, seen_ids: DataFrame | None, broadcast_limit: int = 2_000_000) -> DataFrame:
+def mark_seen_before(classified: DataFrame, seen_ids: DataFrame | None) -> DataFrame:
     """Relabel as ``duplicate_id`` every line whose id occurs in ``seen_ids`` (the ids of
     earlier batches or runs, kept or rejected).
 
-    The seen-id table grows with every batch, the batch does not. When the batch holds at
-    most ``broadcast_limit`` distinct ids (counted, not assumed), those ids are broadcast
-    to filter the seen-id scan without shuffling it, and the few matches are broadcast
-    back; larger batches take an ordinary shuffle join.
+    The seen-id table grows with every batch, the batch does not: only seen ids that the
+    batch holds too are joined to its lines. How to join is left to adaptive execution.
     """
     if seen_ids is None:
         return classified
     batch_ids = classified.select("id").distinct()
     old = seen_ids.select("id").distinct()
-    if batch_ids.count() <= broadcast_limit:
-        wanted = F.broadcast(batch_ids.select(F.col("id").alias("_batch_id")))
-        old = F.broadcast(old.join(wanted, old["id"].eqNullSafe(wanted["_batch_id"]), "left_semi"))
+    wanted = batch_ids.select(F.col("id").alias("_batch_id"))
+    old = old.join(wanted, old["id"].eqNullSafe(wanted["_batch_id"]), "left_semi")
     flagged = old.select(F.col("id").alias("_seen_id"), F.lit(True).alias("_seen"))
     return (
         classified.join(flagged, classified["id"].eqNullSafe(flagged["_seen_id"]), "left")

@@ -1,8 +1,9 @@
 """Ingest: raw export lines to a clean dataset, typed staging rows and the warehouse table.
 
-The cleaning job labels every raw line once (kept, repeated id, unusable position),
-keeps that labelled feed persisted, and derives from it the clean dataset (headed CSV),
-the quarantine of rejected lines with their reason, and the six-count quality report.
+The cleaning job labels every raw line once (kept, repeated id, unusable position) and
+writes the labelled lines parted by outcome, counting them on the way. From the written
+parts come the clean dataset (headed CSV), the quarantine of rejected lines with their
+reason, and the six-count quality report.
 The typed load reads the clean CSV back by column position and fails on any value that
 does not convert; the warehouse load checks the staging rules first and writes nothing
 when one is broken.
@@ -12,15 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadwise.functions.text import exact_boolean, strip_ws
 from roadwise.operators import cleaning as C
 from roadwise.operators.typed import constraint_violations, require_constraints
 from roadwise.runtime import new_work_dir, unique_name
-from roadwise.schema import FLAG_COLUMNS, clean_schema, warehouse_columns
+from roadwise.schema import FLAG_COLUMNS, RECORD_COLUMNS, clean_schema, warehouse_columns
 from roadwise.sources import csv as csvio
 from roadwise.sources import warehouse as wh
 from roadwise.sources.tables import accident_feed, accident_landing
@@ -40,13 +40,15 @@ def run_cleaning(feed: DataFrame, out_dir: str) -> CleaningRun:
     output), the quarantine of rejected lines and the quality report under ``out_dir``.
     """
     run = CleaningRun(f"{out_dir}/clean", f"{out_dir}/quality_report", f"{out_dir}/quarantine")
-    classified = C.classify_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        csvio.write_csv(C.clean_rows(classified), run.clean_path)
-        C.rejected_lines(classified).write.mode("overwrite").parquet(run.quarantine_path)
-        csvio.write_csv(C.quality_report(classified), run.report_path, single_file=True)
-    finally:
-        classified.unpersist()
+    spark, labelled = feed.sparkSession, f"{out_dir}/labelled"
+    classified, counts = C.classify_feed(feed), Observation()
+    observed = classified.observe(counts, *C.quality_counts())
+    observed.write.mode("overwrite").partitionBy("outcome").parquet(labelled)
+    written = spark.read.schema(classified.schema).parquet(labelled)
+    csvio.write_csv(C.clean_rows(written), run.clean_path)
+    C.rejected_lines(written).write.mode("overwrite").parquet(run.quarantine_path)
+    report = spark.createDataFrame([counts.get], C.quality_report(classified).schema)
+    csvio.write_csv(report, run.report_path, single_file=True)
     return run
 
 
@@ -56,9 +58,9 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_export_files(spark: SparkSession, export_path: str, out_dir: str) -> DataFrame:
-    """Cleaning job over a folder of headed CSV export files (all values read as text);
-    fails if the path is missing. Returns the clean dataset as written under ``out_dir``."""
-    run = run_cleaning(csvio.read_raw_csv(spark, export_path), out_dir)
+    """Cleaning job over a folder of headed CSV export files in the record layout, whatever
+    their headings; all values are read as text. Fails if the path is missing. Returns the clean dataset as written under ``out_dir``."""
+    run = run_cleaning(csvio.read_raw_csv(spark, export_path, columns=RECORD_COLUMNS), out_dir)
     return read_clean(spark, run.clean_path)
 
 

@@ -154,21 +154,23 @@ def train_model(kind: str, train: DataFrame, test: DataFrame, roles: M.Roles, mo
     return TrainedModel(tuned, pred, metrics, model_path)
 
 
-def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the chosen model of ``kind`` trained on ``data_dir`` is published: a fixed
-    place per input folder under the shared root, replaced by every training run."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/models/{digest}/{kind}"
+def models_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the models trained on the rows of ``data_dir`` are published: one place under
+    the shared root for these very rows, whose models every training run replaces."""
+    rows = accident_rows(spark, data_dir)
+    state = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/models/{digest}"
 
 
 def _trained(spark: SparkSession, data_dir: str, kind: str) -> TrainedModel:
     train, test, roles = _train_and_test(spark, data_dir)
-    return train_model(kind, train, test, roles, model_path(spark, data_dir, kind))
+    return train_model(kind, train, test, roles, f"{models_folder(spark, data_dir)}/{kind}")
 
 
 def published_model(spark: SparkSession, data_dir: str, kind: str) -> str:
     """The published model of ``kind`` for ``data_dir``, trained first if none exists."""
-    path = model_path(spark, data_dir, kind)
+    path = f"{models_folder(spark, data_dir)}/{kind}"
     if not csvio.path_exists(spark, f"{path}/metadata"):
         _trained(spark, data_dir, kind)
     return path
@@ -250,7 +252,7 @@ def landing_rows_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_stored_model(path: str, rows: DataFrame, table: str | None = None) -> DataFrame:
     """Load a stored pipeline and predict a class (0-3) for each row; optionally store
     the predictions as a table."""
-    pred = T.load_model(path).transform(rows).select(KEY, F.col("prediction").cast("double"))
+    pred = T.predict(T.load_model(path), rows, KEY).select(KEY, "prediction")
     if table is not None:
         pred.write.mode("overwrite").saveAsTable(table)
         return rows.sparkSession.table(table)
@@ -268,12 +270,13 @@ def score_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_severity_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: features, split, both classifiers, predictions, comparison."""
-    return run_training(accident_rows(spark, data_dir), new_work_dir(spark, "training"))
+    out, models = new_work_dir(spark, "training"), models_folder(spark, data_dir)
+    return run_training(accident_rows(spark, data_dir), out, models)
 
 
-def run_training(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Prepare, split, tune both classifiers, and publish under ``out_dir``: the models
-    (``models/<name>``), train and test features as JSON lines (``data/train``,
+def run_training(rows: DataFrame, out_dir: str, models: str | None = None) -> DataFrame:
+    """Prepare, split, tune both classifiers, and replace the models in the folder ``models``
+    (``out_dir``'s own by default). Publish under ``out_dir``: train and test features as JSON lines (``data/train``,
     ``data/test``), each model's test predictions as headed CSV
     (``output/<name>_predictions``) and the comparison table (``output/evaluation``).
     Returns the comparison table."""
@@ -284,7 +287,7 @@ def run_training(rows: DataFrame, out_dir: str) -> DataFrame:
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     results = []
     for kind in ("random_forest", "logistic_regression"):
-        t = train_model(kind, train, test, roles, f"{out_dir}/models/{kind}")
+        t = train_model(kind, train, test, roles, f"{models or out_dir + '/models'}/{kind}")
         csvio.write_csv(t.test_predictions.select("label", "prediction"), f"{out_dir}/output/{kind}_predictions")
         results.append(t.metrics)
     evaluation = E.compare_models(results)

@@ -27,18 +27,22 @@ CSV_OPTIONS = {
 }
 
 
-# Bits of ``line_no`` that hold the position of a line inside its file.
+# Where in its file the part begins from which a task read a line.
+BLOCK_START = "_block_start"
+# Bits of ``line_no`` that hold the position of a line inside that part.
 _POSITION_BITS = 33
 
 
 def raw_lines(raw: DataFrame, null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
-    """Text values of headed export files, batch or streaming, with ``file_name`` and
-    ``arrived_at`` (the file's modification time); exact null tokens become null."""
+    """Text values of headed export files, batch or streaming, with ``file_name``,
+    ``arrived_at`` (the file's modification time) and ``BLOCK_START``; exact null tokens
+    become null."""
     tokens = list(null_tokens)
     values = [F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns]
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias(BLOCK_START),
         *values,
     )
 
@@ -47,19 +51,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, ordering lines by file arrival (then file name) and by position
     inside the file, and put it first.
 
-    Positions come from an id taken at the scan, which grows with the position inside a
-    file when files are read whole (``multiLine``). The file ranking is a window over one
-    row per file, not per line.
+    Large files are read in parts by several tasks. Parts are ranked by file and place, and an
+    id taken at the scan orders the lines of a part. The ranking is a window over one row
+    per part, not per line.
     """
-    data_columns = [c for c in lines.columns if c not in ("file_name", "arrived_at")]
+    part = ["arrived_at", "file_name", BLOCK_START]
+    data_columns = [c for c in lines.columns if c not in part]
     scanned = lines.withColumn("_scan_id", F.monotonically_increasing_id())
-    files = scanned.select("file_name", "arrived_at").distinct()
-    ranked = files.withColumn(
-        "_file_rank", F.dense_rank().over(Window.orderBy("arrived_at", "file_name")).cast("long")
+    ranked = scanned.select(*part).distinct().withColumn(
+        "_part_rank", F.row_number().over(Window.orderBy(*part)).cast("long")
     )
     position = F.col("_scan_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    line_no = F.shiftleft(F.col("_file_rank"), _POSITION_BITS) + position
-    return scanned.join(ranked.select("file_name", "_file_rank"), "file_name").select(
+    line_no = F.shiftleft(F.col("_part_rank"), _POSITION_BITS) + position
+    return scanned.join(ranked.drop("arrived_at"), ["file_name", BLOCK_START]).select(
         line_no.alias("line_no"), "file_name", "arrived_at", *data_columns
     )
 
@@ -69,18 +73,22 @@ def read_raw_csv(
     path: str,
     null_tokens: list[str] = NULL_TOKENS,
     multiline: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Read headed export files with every column as text.
 
     Values that are exactly a null token become null. Each line gets ``file_name``,
     ``arrived_at`` and ``line_no`` (see ``number_lines``), so "first delivered" has a
-    meaning across files. With ``multiline`` (needed for quoted newlines) a file is read
-    whole by one task, which is what makes the position inside the file available;
-    without it, files are split and ``line_no`` only orders lines within a split. A
-    missing path is an error.
+    meaning across files. With ``columns``, values bind to these names by position and
+    headings don't matter. Files with newlines inside quotes need ``multiline``, which
+    reads each file whole in one task; without it, large files are read in parts by many
+    tasks. A missing path is an error.
     """
     options = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
-    raw = spark.read.options(**options).option("mode", "FAILFAST").csv(path)
+    reader = spark.read.options(**options).option("mode", "FAILFAST")
+    if columns is not None:
+        reader = reader.schema(text_schema(columns)).option("enforceSchema", "true")
+    raw = reader.csv(path)
     return number_lines(raw_lines(raw, null_tokens))
 
 

@@ -74,17 +74,27 @@ def test_typed_load_matches_plain_python_conversion(spark, data_root):
         assert _python_typed(row) == typed[key]
 
 
+def staged_accidents(spark, data_dir):
+    """The feed staged in an embedded database that only this JVM sees."""
+    from roadwise.plans.database import stage_feed
+    from roadwise.runtime import new_work_dir, unique_name
+    from roadwise.sources.tables import accident_feed
+
+    url = f"jdbc:derby:memory:{unique_name('staging')};create=true"
+    folder = new_work_dir(spark, "staging")
+    return stage_feed(spark, accident_feed(spark, data_dir), url, "ACCIDENTS", folder, 4, text_type="CLOB")
+
+
 def test_staging_table_and_warehouse_equal_the_typed_rows(spark, data_root):
     import os
 
     from pyspark.sql import functions as F
 
-    from roadwise.plans.database import stage_accidents_database
     from roadwise.schema import warehouse_columns
 
     data_dir = os.path.join(data_root, "sf0.01")
     typed = I.typed_accident_load(spark, data_dir)
-    staged = stage_accidents_database(spark, data_dir)
+    staged = staged_accidents(spark, data_dir)
     assert staged.exceptAll(typed).count() == 0 and typed.exceptAll(staged).count() == 0
     wh = I.ingest_to_warehouse(spark, data_dir)
     expected = typed.where(F.col("state").isNotNull()).select(*warehouse_columns())
@@ -109,14 +119,13 @@ def test_ingest_stops_before_writing_on_broken_rules(spark, data_root):
 def test_typed_and_warehouse_results_match_sql(spark, data_root):
     import os
 
-    from roadwise.plans.database import stage_accidents_database
     from roadwise.plans.streams import resume_feed_ingest
 
     data_dir = os.path.join(data_root, "sf0.01")
     con = duck(data_dir)
     for query, sql in [
         (I.typed_accident_load, S.TYPED_ACCIDENT_LOAD_SQL),
-        (stage_accidents_database, S.STAGE_ACCIDENTS_DATABASE_SQL),
+        (staged_accidents, S.STAGE_ACCIDENTS_DATABASE_SQL),
         (I.ingest_to_warehouse, S.INGEST_TO_WAREHOUSE_SQL),
         (resume_feed_ingest, S.RESUME_FEED_INGEST_SQL),
     ]:

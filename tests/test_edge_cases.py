@@ -20,7 +20,7 @@ from roadwise.operators import analytics as A
 from roadwise.operators import cleaning as C
 from roadwise.operators.landing import to_warehouse_rows
 from roadwise.operators.typed import ConstraintViolation, constraint_violations, require_constraints, to_staging_types
-from roadwise.plans.database import embedded_database_url
+from roadwise.runtime import unique_name
 from roadwise.schema import FEED_META_COLUMNS, FLAG_COLUMNS, RECORD_COLUMNS, landing_schema, text_schema
 from roadwise.sources import csv as csvio
 from roadwise.sources import jdbc
@@ -150,15 +150,15 @@ def test_constraint_rules_count_each_violation(spark):
 
 
 def test_staging_table_rejects_broken_rule_and_leaves_no_table(spark):
-    url = embedded_database_url()
+    url = f"jdbc:derby:memory:{unique_name('edge')};create=true"
     good = to_staging_types(C.clean(feed_rows(spark, [{"id": "A-1"}, {"id": "A-2", "state": None}])))
-    back = jdbc.replace_staging_table(spark, good, url, "STAGED")
+    back = jdbc.replace_staging_table(spark, good, url, "STAGED", 2, text_type="CLOB")
     assert sorted(r.id for r in back.collect()) == ["A-1", "A-2"]
-    again = jdbc.replace_staging_table(spark, good, url, "STAGED")
+    again = jdbc.replace_staging_table(spark, good, url, "STAGED", 2, text_type="CLOB")
     assert again.count() == 2
     broken = good.withColumn("state", F.lit("CAL"))
     with pytest.raises(Exception):
-        jdbc.replace_staging_table(spark, broken, url, "STAGED")
+        jdbc.replace_staging_table(spark, broken, url, "STAGED", 2, text_type="CLOB")
     assert not jdbc.table_exists(spark, url, "STAGED")
 
 
@@ -263,10 +263,10 @@ def test_text_schema_binds_by_position(spark):
 
 
 def test_parallel_jdbc_read_neither_loses_nor_repeats_rows(spark):
-    url = embedded_database_url()
+    url = f"jdbc:derby:memory:{unique_name('edge')};create=true"
     rows = [(i, datetime.datetime(2020, 1, 1) + datetime.timedelta(hours=7 * i) if i % 5 else None) for i in range(40)]
     df = spark.createDataFrame(rows, "n long, t timestamp_ntz")
-    jdbc.write_table(df, url, "TIMED")
+    jdbc.write_table(df, url, "TIMED", connections=2)
     back = jdbc.read_partitioned(spark, url, "TIMED", "t", num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.n for r in back.collect()) == list(range(40))
@@ -337,3 +337,55 @@ def test_typed_load_falls_back_to_the_raw_export(spark):
     assert row.start_time == datetime.datetime(2020, 2, 3, 4, 5, 6)
     with pytest.raises(FileNotFoundError):
         csvio.load_typed_csv(spark, os.path.join(folder, "absent_clean"))
+
+
+def test_range_predicates_are_standard_sql_for_every_type():
+    from decimal import Decimal
+
+    days = jdbc.range_predicates("d", datetime.date(2020, 1, 1), datetime.date(2020, 1, 11), 2)
+    assert days == [
+        "\"d\" < CAST('2020-01-06' AS DATE) OR \"d\" IS NULL",
+        "\"d\" >= CAST('2020-01-06' AS DATE)",
+    ]
+    assert jdbc.range_predicates("n", Decimal("1"), Decimal("2"), 2)[1] == '"n" >= 1.5'
+
+
+def test_staging_table_has_valid_types_and_the_login_reaches_each_connection(spark, monkeypatch):
+    ddl = jdbc.staging_ddl("accidents")
+    assert '"start_lat" DOUBLE PRECISION NOT NULL' in ddl and '"city" TEXT' in ddl and "CLOB" not in ddl
+    seen = []
+    real = jdbc._connection
+    monkeypatch.setattr(jdbc, "_connection", lambda s, u, p=None: seen.append(p) or real(s, u, p))
+    url = f"jdbc:derby:memory:{unique_name('login')};create=true"
+    login = {"user": "app", "password": "made up for the test"}
+    good = to_staging_types(C.clean(feed_rows(spark, [{"id": "A-1"}])))
+    jdbc.replace_staging_table(spark, good, url, "STAGED", 2, login, text_type="CLOB")
+    assert seen and all(p == login for p in seen)
+
+
+def test_split_file_cleans_like_the_whole_file_whatever_its_headings(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    values = {c: "" for c in RECORD_COLUMNS} | {"severity": "2", "start_lat": "40.5", "start_lng": "-80.5"}
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join("Distance(mi)" if c == "distance_mi" else c.title() for c in RECORD_COLUMNS) + "\n")
+        for i in range(3000):  # each id comes three times, with another city each time
+            row = values | {"id": f"A-{i % 1000}", "city": f"City {i // 1000}"}
+            fh.write(",".join(row[c] for c in RECORD_COLUMNS) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        split = csvio.read_raw_csv(spark, folder, multiline=False, columns=RECORD_COLUMNS)
+        assert split.rdd.getNumPartitions() > 1
+        kept = C.clean(split).select("id", "city").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(kept) == 1000 and {r.city for r in kept} == {"City 0"}
+    whole = C.clean(csvio.read_raw_csv(spark, folder, columns=RECORD_COLUMNS)).select("id", "city")
+    assert sorted(whole.collect()) == sorted(kept)
+
+
+def test_only_repeated_ids_are_joined_to_the_feed(spark):
+    rows = spark.range(1000).selectExpr("id AS line_no", "cast(least(id, 990) AS string) AS id")
+    plan = C.mark_first(rows, F.col("id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_n" in plan and "> 1" in plan
+    assert C.mark_first(rows, F.col("id")).where("_is_first").count() == 991
