@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwise.runtime import shared_root
@@ -43,3 +47,20 @@ def stored(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
+    """Rows that come sorted by some number columns, in tables that split no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        rows = pa.Table.from_batches(held)
+        last = np.logical_and.reduce([rows[c].to_numpy() == batch[c][-1].as_py() for c in by])
+        begins = int(np.argmax(last))  # the last group may go on in the next batch
+        if begins:
+            yield rows.slice(0, begins)
+            held = rows.slice(begins).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

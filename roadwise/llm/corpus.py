@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwise.llm import decontaminate, mixing, pages, passages, personal, quality, secrets, simhash, tokens
+from roadwise.llm import decontaminate, mixing, pages, passages, personal, quality, secrets, simhash, substrings, tokens
 from roadwise.llm.common import read_table, stored
 from roadwise.llm.spans import report
 from roadwise.runtime import new_work_dir
@@ -93,6 +93,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return marked.join(groups, "fingerprint").select("doc_id", named.alias("fingerprint"), F.col("least").alias("component_id"))
 
 
+def uncopied_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur elsewhere too."""
+    return substrings.without_copies(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards and look every one up in the files.
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwise.llm.common import stored
+from roadwise.llm.common import stored, whole_groups
 from roadwise.llm.components import connected_components
 
 BITS = 64
@@ -167,9 +167,7 @@ def _bucket_links(distance: int):
     """Links among the fingerprints of each bucket; rows come sorted by bucket."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def links(rows: pa.Table) -> pa.RecordBatch:
+        for rows in whole_groups(batches, ["part", "key"]):
             part, key, value = (rows[c].to_numpy() for c in ("part", "key", "fingerprint"))
             edges = np.flatnonzero((np.diff(part) != 0) | (np.diff(key) != 0)) + 1
             edges = np.concatenate([[0], edges, [len(key)]])
@@ -177,20 +175,7 @@ def _bucket_links(distance: int):
             for i in np.flatnonzero(np.diff(edges) > 1):
                 found += _links_within(value[edges[i] : edges[i + 1]], distance)
             pairs = np.array(found, np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(batch)
-            rows = pa.Table.from_batches(held)
-            same = (rows["part"].to_numpy() == batch["part"][-1].as_py()) & (rows["key"].to_numpy() == batch["key"][-1].as_py())
-            whole = int(np.argmax(same))  # the last bucket may go on in the next batch
-            if whole:
-                yield links(rows.slice(0, whole))
-            held = rows.slice(whole).to_batches()
-        if held:
-            yield links(pa.Table.from_batches(held))
+            yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return find
 
