@@ -145,7 +145,7 @@ class Model:
         return " ".join("".join(text for node, text in page.pieces if node < 0 or content[node]).split())
 
 
-def train(pages: Sequence[str], rounds: int = 60, rate: float = 0.5) -> Model:
+def train(pages: Sequence[str], rounds: int = 150, rate: float = 0.5) -> Model:
     """The model under which the states that labelled pages give are most likely.
 
     An element's state is its attribute ``data-content``, else its parent's state.
@@ -168,7 +168,7 @@ def train(pages: Sequence[str], rounds: int = 60, rate: float = 0.5) -> Model:
                     slope[a, b] -= counts[a][b]
         for key, value in slope.items():  # each weight has a step of its own
             old = model.pairs[key[0]][key[1]] if isinstance(key, tuple) else model.weights[key]
-            value = value / total - 1e-4 * old
+            value = value / total - 1e-5 * old
             squares[key] += value * value
             new = old + rate * value / (squares[key] ** 0.5 + 1e-9)
             if isinstance(key, tuple):
@@ -204,8 +204,9 @@ def made_up_page(r: random.Random, sentences: Sequence[str]) -> str:
         ])
 
     kind = r.choice(ARTICLES)
-    body = "".join(block() + (other() if r.random() < 0.15 else "") for _ in range(r.randint(1, 8)))
-    article = f'<{kind} data-content="1"><h1>{some(1)}</h1>{body}</{kind.split()[0]}>'
+    body = "".join(block() + (other() if r.random() < 0.15 else "") for _ in range(r.choice([1, 1, 2, 3, 5, 8])))
+    title = f"<h1>{some(1)}</h1>" if r.random() < 0.7 else ""
+    article = f'<{kind} data-content="1">{title}{body}</{kind.split()[0]}>'
     around = ["".join(other() for _ in range(r.randint(0, 3))) for _ in range(2)]
     middle = r.choice([article, f'<div class="wrapper container">{article}</div>'])
     return f"<html><head><title>{some(1)}</title></head><body>{around[0]}{middle}{around[1]}</body></html>"
