@@ -1,15 +1,14 @@
 """Removing every long byte string that occurs more than once in a corpus.
 
-All windows of ``LENGTH`` bytes are compared by hash, but few hashes travel. Neighbouring
-windows that hold the same least hash of ``GRAM`` bytes form a run. Equal windows have equal
-least hashes, so only runs that share theirs are compared. Runs with equal bytes are settled
-at once; just one of each other form sends the hashes of its windows.
+Neighbouring windows of ``LENGTH`` bytes that hold the same least hash of ``GRAM`` bytes form
+a run. Equal windows have equal least hashes, so only runs that share theirs are compared.
+Runs with equal bytes are settled at once. Of the others, one of each form is sent on, and
+a suffix array of the forms that share a least hash shows which of their windows recur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -20,48 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
 from roadwise.llm.common import stored, whole_groups
+from roadwise.llm.rolling import Hashes, repeated
+from roadwise.llm.suffixes import recurring_windows
 
 #: Bytes of a string that may occur only once.
 LENGTH = 400
 #: Bytes whose least hash leads equal windows to each other.
 GRAM = 64
-#: An odd number and its inverse modulo 2 ** 64, the base of the rolling hash.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread each number's bits over all 64."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    found = np.full(size, base, np.uint64)
-    found[0] = 1
-    return np.cumprod(found)
-
-
-class Hashes:
-    """Hashes of any stretch of a text's bytes, from sums over its beginnings."""
-
-    def __init__(self, data: bytes):
-        size = 1 << (len(data) + 1).bit_length()
-        codes = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-        terms = codes[np.frombuffer(data, np.uint8)] * _powers(BASE, size)[: len(data)]
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        self.back = _powers(INVERSE, size)
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
-
-    def every(self, length: int, first: int = 0, last: int | None = None) -> np.ndarray:
-        """Hashes of all stretches of a length that start from ``first`` to ``last``."""
-        last = len(self.sums) - 1 - length if last is None else last
-        sums = self.sums[first + length : last + length + 1] - self.sums[first : last + 1]
-        return _mixed(sums * self.back[first : last + 1])
 
 
 def _ranges(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,13 +34,6 @@ def _ranges(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
-def repeated(hashes: np.ndarray) -> np.ndarray:
-    """Which values occur more than once."""
-    order = np.sort(hashes)
-    again = order[1:][order[1:] == order[:-1]]
-    return np.isin(hashes, again) if len(again) else np.zeros(len(hashes), bool)
-
-
 def runs(data: bytes) -> tuple[np.ndarray, ...]:
     """Least hash, hash of all bytes, first and last window of each run, and the windows
     that recur within ``data`` as first and last ones too."""
@@ -113,7 +70,7 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     Texts are judged as UTF-8 and as they were, so no copy of a string stays, and the other
     place may be in the same text. Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans``
     (stretches removed) and ``kept_sha256`` of the remaining bytes. Null counts as empty.
-    The windows of all different surroundings of one string meet in one task.
+    All different surroundings of one string meet in one task.
     """
     kind = docs.schema[key].dataType.simpleString()
     known = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -159,34 +116,42 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     return joined.select(key, "r.*")
 
 
+def _in_parts(rows: pa.Table, size: int = 500) -> Iterator[pa.Table]:
+    """Cut sorted rows into parts of about ``size``, which bounds what is sorted at once."""
+    ends = np.append(np.flatnonzero(np.diff(rows["least"].to_numpy())) + 1, len(rows))
+    start = 0
+    for end in ends.tolist():
+        if end - start >= size or end == len(rows):
+            yield rows.slice(start, end - start)
+            start = end
+
+
 def _compared(known: DataFrame, forms: DataFrame, kind: str) -> DataFrame:
-    """Repeated windows of runs that no other run equals, by the hashes of single windows."""
+    """Repeated windows of runs that no other run equals, by suffix arrays."""
     wanted = forms.select("least", (F.col("n") == 1).alias("open"), "one.*").groupBy("key", "code")
     wanted = wanted.agg(F.collect_list(F.struct("least", "open", "first", "last")).alias("runs"))
     wanted = wanted.withColumnsRenamed({"key": "its_key", "code": "its_code"})
-    schema = f"key {kind}, code long, least long, open boolean, first int, windows binary"
+    schema = f"key {kind}, code long, least long, open boolean, first int, bytes binary"
     result = f"key {kind}, code long, first int, last int"
     sent, returned = (to_arrow_schema(_parse_datatype_string(s)) for s in (schema, result))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                hashes = Hashes(batch["text"][i].as_py().encode())
+                data = batch["text"][i].as_py().encode()
                 base = {"key": batch["key"][i].as_py(), "code": batch["code"][i].as_py()}
                 rows = []
                 for run in batch["runs"][i].as_py():
-                    windows = hashes.every(LENGTH, run["first"], run.pop("last")).tobytes()
-                    rows.append(base | run | {"windows": windows})
+                    rows.append(base | run | {"bytes": data[run["first"] : run.pop("last") + LENGTH]})
                 yield pa.RecordBatch.from_pylist(rows, sent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["least"]):
-            windows = [np.frombuffer(w.as_py(), np.uint64) for w in rows["windows"]]
-            marks = np.split(repeated(np.concatenate(windows)), np.cumsum([len(w) for w in windows])[:-1])
-            found = []
+        for rows in (part for table in whole_groups(batches, ["least"]) for part in _in_parts(table)):
+            marks, found = recurring_windows(rows["bytes"].to_pylist(), LENGTH), []
             for i in np.flatnonzero(rows["open"].to_numpy()):
                 start, base = rows["first"][i].as_py(), {c: rows[c][i].as_py() for c in ("key", "code")}
-                found += [base | {"first": start + a, "last": start + b} for a, b in zip(*map(np.ndarray.tolist, _ranges(marks[i])), strict=True)]
+                for a, b in zip(*map(np.ndarray.tolist, _ranges(marks[i])), strict=True):
+                    found.append(base | {"first": start + a, "last": start + b})
             yield pa.RecordBatch.from_pylist(found, returned)
 
     same = known["key"].eqNullSafe(wanted["its_key"]) & (known["code"] == wanted["its_code"])
