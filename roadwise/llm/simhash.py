@@ -27,6 +27,8 @@ from roadwise.llm.components import connected_components
 BITS = 64
 #: Fingerprints from which the plan of a search is estimated.
 PLANNING_SAMPLE = 1000
+#: The cost of comparing two fingerprints of a bucket, against that of sending one key.
+COMPARISON = 0.01
 #: A key shared by more fingerprints is searched by masked bits rather than pair by pair.
 LARGEST_BUCKET = 20_000
 #: Hashes whose bits are counted at once.
@@ -110,7 +112,7 @@ def plan_search(sample: np.ndarray, total: int, distance: int) -> list[Part]:
     """Parts and thresholds for the cheapest search among ``total`` distinct fingerprints.
 
     ``sample`` holds some of them as unsigned numbers. The cost of a part is the number of
-    keys that it looks up plus the candidate pairs expected to share one.
+    keys that it looks up plus, at ``COMPARISON`` each, the candidate pairs expected to share one.
     """
     bits = (sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)
     bits = bits.astype(np.float64)
@@ -126,7 +128,7 @@ def plan_search(sample: np.ndarray, total: int, distance: int) -> list[Part]:
             keys = np.cumsum([comb(len(group), t) for t in range(distance + 1)])
             by_chance = keys / 2.0 ** len(group)  # a sample misses rare pairs
             share = np.maximum(near[: distance + 1] / pairs, by_chance)
-            costs.append((group, [0.0, *(keys * total + share * total * total / 2)]))
+            costs.append((group, [0.0, *(keys * total + COMPARISON * share * total * total / 2)]))
         # least[s]: the lowest cost of the parts so far whose thresholds sum to s - parts
         least: dict[int, tuple[float, list[Part]]] = {0: (0.0, [])}
         for group, by_threshold in costs:
