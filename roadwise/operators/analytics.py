@@ -256,6 +256,36 @@ def dataset_overview(df: DataFrame) -> DataFrame:
     )
 
 
+def peak_open(df: DataFrame, key: str = "state", start: str = "start_time", end: str = "end_time") -> DataFrame:
+    """Per ``key``: ``peak_open``, the most incidents open at one moment, and ``peak_start``,
+    the earliest moment at which that many were open.
+
+    An incident is open from ``start`` until just before ``end``; rows that don't end after
+    they start are left out. Openings and closings are summed in order within each day,
+    then across the days, so the largest ordered group is one day of one key and a key
+    with very many incidents still spreads over many tasks.
+    """
+    opened = F.struct(F.col(start).alias("at"), F.lit(1).alias("change"))
+    closed = F.struct(F.col(end).alias("at"), F.lit(-1).alias("change"))
+    changes = (
+        df.where(F.col(end) > F.col(start))
+        .select(key, F.explode(F.array(opened, closed)).alias("_c"))
+        .groupBy(key, F.to_date("_c.at").alias("_day"), F.col("_c.at").alias("_at"))
+        .agg(F.sum("_c.change").alias("_change"))
+    )
+    in_day = Window.partitionBy(key, "_day").orderBy("_at")
+    days = (
+        changes.withColumn("_open", F.sum("_change").over(in_day))
+        .groupBy(key, "_day")
+        .agg(F.sum("_change").alias("_net"), F.min(F.struct((-F.col("_open")).alias("n"), "_at")).alias("_top"))
+    )
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("_net").over(earlier), F.lit(0))
+    tops = days.select(key, F.struct((F.col("_top.n") - carried).alias("n"), F.col("_top._at").alias("at")).alias("_top"))
+    best = tops.groupBy(key).agg(F.min("_top").alias("_top"))
+    return best.select(key, (-F.col("_top.n")).alias("peak_open"), F.col("_top.at").alias("peak_start")).orderBy(key)
+
+
 def earliest_records(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` earliest rows by start time (then id), null times last."""
     return top_k(

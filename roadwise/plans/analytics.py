@@ -293,6 +293,31 @@ def duration_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.duration_by(accident_rows(spark, data_dir), "state")
 
 
+def clearance_time_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and approximate median duration per weather condition, to see how weather
+    slows clearance."""
+    return P.clearance_time_by(accident_rows(spark, data_dir), "weather_condition")
+
+
+def peak_open_incidents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most incidents open at once in each state and when that began, to size
+    emergency and clearance crews."""
+    return A.peak_open(accident_rows(spark, data_dir), "state")
+
+
+PEAK_OPEN_INCIDENTS_BY_STATE_SQL = """
+WITH changes AS (
+  SELECT state, start_time AS moment, 1 AS change FROM accident_rows WHERE end_time > start_time
+  UNION ALL SELECT state, end_time, -1 FROM accident_rows WHERE end_time > start_time),
+counts AS (
+  SELECT state, moment, sum(sum(change)) OVER (PARTITION BY state ORDER BY moment) AS n
+  FROM changes GROUP BY state, moment)
+SELECT state, CAST(n AS BIGINT) AS peak_open, moment AS peak_start FROM counts
+QUALIFY row_number() OVER (PARTITION BY state ORDER BY n DESC, moment) = 1
+ORDER BY state
+"""
+
+
 def approx_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport weather stations on at least one per cent of accidents, with counts."""
     return P.frequent_values(accident_rows(spark, data_dir), "airport_code", 0.01, "est_count")

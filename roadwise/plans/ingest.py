@@ -57,10 +57,12 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return csvio.read_csv(spark, path, clean_schema())
 
 
-def clean_export_files(spark: SparkSession, export_path: str, out_dir: str) -> DataFrame:
+def clean_export_files(spark: SparkSession, export_path: str, out_dir: str, by_name: bool = False) -> DataFrame:
     """Cleaning job over a folder of headed CSV export files in the record layout, whatever
-    their headings; all values are read as text. Fails if the path is missing. Returns the clean dataset as written under ``out_dir``."""
-    run = run_cleaning(csvio.read_raw_csv(spark, export_path, columns=RECORD_COLUMNS), out_dir)
+    their headings; all values are read as text. The files count as delivered in order of
+    arrival or, with ``by_name``, of their names. Fails if the path is missing. Returns the
+    clean dataset as written under ``out_dir``."""
+    run = run_cleaning(csvio.read_raw_csv(spark, export_path, columns=RECORD_COLUMNS, by_name=by_name), out_dir)
     return read_clean(spark, run.clean_path)
 
 

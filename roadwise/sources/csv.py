@@ -47,9 +47,9 @@ def raw_lines(raw: DataFrame, null_tokens: list[str] = NULL_TOKENS) -> DataFrame
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """Add ``line_no``, ordering lines by file arrival (then file name) and by position
-    inside the file, and put it first.
+    inside the file, and put it first. With ``by_name``, only the names order the files.
 
     Large files are read in parts by several tasks. Parts are ranked by file and place, and an
     id taken at the scan orders the lines of a part. The ranking is a window over one row
@@ -59,7 +59,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     data_columns = [c for c in lines.columns if c not in part]
     scanned = lines.withColumn("_scan_id", F.monotonically_increasing_id())
     ranked = scanned.select(*part).distinct().withColumn(
-        "_part_rank", F.row_number().over(Window.orderBy(*part)).cast("long")
+        "_part_rank", F.row_number().over(Window.orderBy(*part[by_name:])).cast("long")
     )
     position = F.col("_scan_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     line_no = F.shiftleft(F.col("_part_rank"), _POSITION_BITS) + position
@@ -74,6 +74,7 @@ def read_raw_csv(
     null_tokens: list[str] = NULL_TOKENS,
     multiline: bool = True,
     columns: list[str] | None = None,
+    by_name: bool = False,
 ) -> DataFrame:
     """Read headed export files with every column as text.
 
@@ -89,7 +90,7 @@ def read_raw_csv(
     if columns is not None:
         reader = reader.schema(text_schema(columns)).option("enforceSchema", "true")
     raw = reader.csv(path)
-    return number_lines(raw_lines(raw, null_tokens))
+    return number_lines(raw_lines(raw, null_tokens), by_name)
 
 
 # Rows per written CSV file. Files with quoted newlines are read whole by one task, so

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from roadwise.operators.analytics import peak_open
+from roadwise.operators.profile import clearance_time_by
 from roadwise.plans import analytics as Q
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -27,6 +31,7 @@ CASES = [
     (Q.severity_by_hour, Q.SEVERITY_BY_HOUR_SQL, True),
     (Q.monthly_accident_counts, Q.MONTHLY_ACCIDENT_COUNTS_SQL, True),
     (Q.severity_by_weekday, Q.SEVERITY_BY_WEEKDAY_SQL, True),
+    (Q.peak_open_incidents_by_state, Q.PEAK_OPEN_INCIDENTS_BY_STATE_SQL, False),
     (Q.null_counts_by_column, Q.NULL_COUNTS_BY_COLUMN_SQL, False),
     (Q.approx_distinct_cities_by_state, Q.APPROX_DISTINCT_CITIES_BY_STATE_SQL, False),
     (Q.approx_top_airports, Q.APPROX_TOP_AIRPORTS_SQL, True),
@@ -102,3 +107,27 @@ def test_duration_by_state_counts_and_median(spark, data_dir):
         assert r.negative_durations == sum(1 for d in durations if d < 0)
         ranks = [i + 1 for i, d in enumerate(durations) if abs(d - r.median_minutes) < 1e-9]
         assert ranks and min(abs(k - 0.5 * len(durations)) for k in ranks) <= max(1.0, 0.01 * len(durations))
+
+
+def _incidents(spark, rows):
+    """Rows of (state, weather, start, end) with times as hours after the start of 2020."""
+    day = dt.datetime(2020, 1, 1)
+    at = [(s, w, day + dt.timedelta(hours=a), None if b is None else day + dt.timedelta(hours=b)) for s, w, a, b in rows]
+    schema = "state string, weather_condition string, start_time timestamp_ntz, end_time timestamp_ntz"
+    return spark.createDataFrame(at, schema)
+
+
+def test_peak_open_counts_across_midnight_and_not_across_touching_times(spark):
+    rows = [
+        ("TX", None, 1, 30), ("TX", None, 22, 26), ("TX", None, 25, 26), ("TX", None, 26, 27),
+        ("TX", None, 40, 41), ("OH", None, 1, 2), ("OH", None, 2, 3), ("OH", None, 5, 5), ("OH", None, 6, None),
+        ("ME", None, 9, 8),
+    ]
+    got = {r.state: (r.peak_open, r.peak_start) for r in peak_open(_incidents(spark, rows)).collect()}
+    assert got == {"TX": (3, dt.datetime(2020, 1, 2, 1)), "OH": (1, dt.datetime(2020, 1, 1, 1))}
+
+
+def test_clearance_time_takes_a_middle_duration(spark):
+    rows = [("TX", "Rain", 0, 1), ("TX", "Rain", 0, 2), ("TX", "Rain", 4, 1), ("TX", "Rain", 0, None), ("TX", "rain", 0, 5), ("TX", None, 0, 1)]
+    got = {tuple(r) for r in clearance_time_by(_incidents(spark, rows)).collect()}
+    assert got == {("Rain", 3, 60.0), ("rain", 1, 300.0)}
