@@ -82,3 +82,11 @@ def compare_models(results: Sequence[DataFrame]) -> DataFrame:
     for other in results[1:]:
         combined = combined.unionByName(other)
     return combined.select("model", "accuracy", "f1")
+
+
+def recall_by_severity(predictions: DataFrame, out: str = "recall") -> DataFrame:
+    """Per severity (class plus 1) that occurs: ``test_rows`` and the share of them
+    predicted as that severity."""
+    hit = (F.col("prediction") == F.col("label")).cast("double")
+    severity = (F.col("label") + 1).cast("int").alias("severity")
+    return predictions.groupBy(severity).agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias(out))

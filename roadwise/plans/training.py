@@ -298,6 +298,21 @@ def run_training(rows: DataFrame, out_dir: str, models: str | None = None) -> Da
     )
 
 
+def train_balanced_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a logistic regression in which every severity weighs the same, so that
+    it recognises rare severe accidents; its recall per severity on the test rows beside
+    that of the published unweighted model."""
+    train, test, roles = _train_and_test(spark, data_dir)
+    model = T.fit_full(T.with_balanced_weights(train), roles, T.logistic(weight="weight"))
+    T.save_model(model, f"{models_folder(spark, data_dir)}/balanced_logistic_regression")
+    plain = T.load_model(published_model(spark, data_dir, "logistic_regression"))
+    found = E.recall_by_severity(T.predict(model, test, KEY))
+    usual = E.recall_by_severity(T.predict(plain, test, KEY), "plain_recall").drop("test_rows")
+    severities = spark.range(1, 5).select(F.col("id").cast("int").alias("severity"))
+    joined = severities.join(found, "severity", "left").join(usual, "severity", "left")
+    return joined.select("severity", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "recall", "plain_recall")
+
+
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of always predicting the most common severity."""
     return E.majority_class_baseline(accident_rows(spark, data_dir))
