@@ -79,10 +79,14 @@ def label_column(severity: str = "severity") -> Column:
     return (F.col(severity) - F.lit(1.0)).cast("double")
 
 
+def flags_to_numbers(df: DataFrame, roles: Roles) -> DataFrame:
+    """Flags to doubles: true 1.0, false 0.0, null stays null."""
+    return df.withColumns({f: F.col(f).cast("double") for f in roles.flags})
+
+
 def encode_label_and_flags(df: DataFrame, roles: Roles) -> DataFrame:
-    """Flags to doubles (true 1.0, false 0.0, null stays null) and ``label = severity - 1``."""
-    flags = {f: F.col(f).cast("double") for f in roles.flags}
-    return df.withColumns(flags).withColumn("label", label_column())
+    """Flags to doubles and ``label = severity - 1``."""
+    return flags_to_numbers(df, roles).withColumn("label", label_column())
 
 
 def training_frame(df: DataFrame, key: str = "id") -> tuple[DataFrame, Roles]:

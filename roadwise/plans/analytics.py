@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwise.operators import analytics as A
 from roadwise.operators import profile as P
+from roadwise.operators.weather import WEATHER_COLUMNS, fill_from_station
 from roadwise.sources.tables import accident_rows
 
 _PCT = "((20000 * count_if(severity >= 3) + count(*)) // (2 * count(*))) / 100.0"
@@ -330,3 +331,31 @@ SELECT airport_code, CAST(n AS DOUBLE) AS est_count FROM (
 WHERE airport_code IS NOT NULL AND n >= 0.01 * total
 ORDER BY est_count DESC, airport_code
 """
+
+
+def fill_weather_from_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather of every accident, with gaps filled from the nearest reading of its station
+    within three hours."""
+    return fill_from_station(accident_rows(spark, data_dir))
+
+
+def _fill_weather_sql() -> str:
+    doubles = [c for c in WEATHER_COLUMNS if c not in ("wind_direction", "weather_condition")]
+    known = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" if c in doubles else c for c in WEATHER_COLUMNS)
+    order = "abs(epoch_us(r.weather_timestamp) - epoch_us(q.start_time)), r.weather_timestamp, r.id"
+    near = ", ".join(f"first(r.{c} ORDER BY {order}) FILTER (r.{c} IS NOT NULL) AS {c}" for c in WEATHER_COLUMNS)
+    values = ", ".join(f"coalesce(k.{c}, n.{c}) AS {c}" for c in WEATHER_COLUMNS)
+    filled = " + ".join(f"(k.{c} IS NULL AND n.{c} IS NOT NULL)::INT" for c in WEATHER_COLUMNS)
+    return f"""
+WITH k AS (SELECT id, airport_code, start_time, weather_timestamp, {known} FROM accident_rows),
+n AS (
+  SELECT q.id, {near}
+  FROM k q JOIN k r ON q.airport_code = r.airport_code AND q.id <> r.id
+    AND r.weather_timestamp BETWEEN q.start_time - INTERVAL 3 HOUR AND q.start_time + INTERVAL 3 HOUR
+  GROUP BY q.id)
+SELECT k.id, {values}, {filled} AS filled
+FROM k LEFT JOIN n ON k.id = n.id
+"""
+
+
+FILL_WEATHER_FROM_STATION_SQL = _fill_weather_sql()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadwise.functions.text import exact_boolean, strip_ws
 from roadwise.operators import cleaning as C
+from roadwise.operators.history import version_history
 from roadwise.operators.typed import constraint_violations, require_constraints
 from roadwise.runtime import new_work_dir, unique_name
 from roadwise.schema import FLAG_COLUMNS, RECORD_COLUMNS, clean_schema, warehouse_columns
@@ -115,6 +116,13 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.duplicate_id_report(accident_feed(spark, data_dir))
 
 
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each incident in the feed, stored as a table."""
+    database = unique_name("roadwise_history")
+    wh.create_database(spark, database, f"{new_work_dir(spark, 'history')}/{database}.db")
+    return wh.materialize(version_history(accident_feed(spark, data_dir)), f"{database}.incident_versions")
+
+
 def feed_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival year: how many export lines arrive more than 30 days after the
     incident, the backfill that late-delivered files bring."""

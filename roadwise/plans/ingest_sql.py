@@ -198,3 +198,27 @@ SELECT strftime(arrived_at, '%Y-%m') AS arrival_month, count(*) AS lines,
        ((20000 * count(*) FILTER (WHERE outcome = 'duplicate_id') + count(*)) // (2 * count(*))) / 100.0 AS repeat_share
 FROM ({_sql_classified()}) GROUP BY 1 ORDER BY 1
 """
+
+
+def _version_history_sql() -> str:
+    values = ", ".join(f"{_sql_normalized(c)} AS {c}" for c in RECORD_COLUMNS)
+    changed = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in RECORD_COLUMNS)
+    return f"""
+WITH n AS (SELECT line_no, arrived_at, {values} FROM accident_feed),
+c AS (
+  SELECT id, line_no, arrived_at, row_number() OVER w = 1 AS is_first,
+         [x FOR x IN [{changed}] IF x IS NOT NULL] AS changed
+  FROM n WINDOW w AS (PARTITION BY id ORDER BY line_no)),
+v AS (
+  SELECT *, sum((is_first OR len(changed) > 0)::INT) OVER (PARTITION BY id ORDER BY line_no) AS version FROM c),
+s AS (
+  SELECT id, version, min(line_no) AS line_no, arg_min(arrived_at, line_no) AS valid_from, count(*) AS deliveries,
+         CASE WHEN version = 1 THEN [] ELSE arg_min(changed, line_no) END AS changed_columns
+  FROM v GROUP BY id, version)
+SELECT id, version::INT AS version, line_no, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, deliveries, changed_columns
+FROM s
+"""
+
+
+INCIDENT_VERSION_HISTORY_SQL = _version_history_sql()
