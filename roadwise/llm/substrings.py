@@ -4,6 +4,8 @@ Neighbouring windows of ``LENGTH`` bytes that hold the same least hash of ``GRAM
 a run. Equal windows have equal least hashes, so only runs that share theirs are compared.
 Runs with equal bytes are settled at once. Of the others, one of each form is sent on, and
 a suffix array of the forms that share a least hash shows which of their windows recur.
+A string with many different surroundings gives many forms. They are first divided by more of
+what equal windows share, so that no suffix array has to hold them all.
 """
 
 from __future__ import annotations
@@ -19,13 +21,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
 from roadwise.llm.common import stored, whole_groups
-from roadwise.llm.rolling import Hashes, repeated
+from roadwise.llm.rolling import BASE, Hashes, mixed, repeated
 from roadwise.llm.suffixes import recurring_windows
 
 #: Bytes of a string that may occur only once.
 LENGTH = 400
 #: Bytes whose least hash leads equal windows to each other.
 GRAM = 64
+#: Forms that one suffix array may hold.
+CROWD = 1000
+#: Windows that stay together each time that a crowd is divided. Single ones are equal or not.
+WIDTHS = (18, 1)
 
 
 def _ranges(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +58,25 @@ def runs(data: bytes) -> tuple[np.ndarray, ...]:
     return least[first], content, first, last, *_ranges(repeated(windows))
 
 
+def divided(data: bytes, width: int) -> tuple[np.ndarray, ...]:
+    """Key, hash of all bytes, first and last window of each part of the run ``data``.
+
+    The least hash stands at the same offset in equal windows. Windows whose offsets fall into the
+    same ``width`` form a part, and the bytes that all such windows hold around it give the key.
+    """
+    hashes = Hashes(data)
+    grams, windows = hashes.every(GRAM), np.arange(len(data) - LENGTH + 1)
+    places = np.flatnonzero(grams == grams.min())
+    place = places[np.searchsorted(places, windows)]
+    block = (place - windows) // width
+    first = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(block, prepend=-1))
+    last = np.append(first[1:] - 1, len(windows) - 1)
+    start = place[first] - block[first] * width
+    inner = hashes.of(start, start + LENGTH - width + 1)
+    key = mixed(inner + block[first].astype(np.uint64) * np.uint64(BASE))
+    return key, hashes.of(first, last + LENGTH) + (last - first).astype(np.uint64), first, last
+
+
 def cut(text: str | None, found: list[dict] | None) -> dict:
     """Figures of a text without the bytes of the repeated windows ``found``."""
     data = np.frombuffer((text or "").encode(), np.uint8)
@@ -70,7 +95,6 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     Texts are judged as UTF-8 and as they were, so no copy of a string stays, and the other
     place may be in the same text. Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans``
     (stretches removed) and ``kept_sha256`` of the remaining bytes. Null counts as empty.
-    All different surroundings of one string meet in one task.
     """
     kind = docs.schema[key].dataType.simpleString()
     known = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -93,16 +117,22 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(columns)
 
     every = stored(known.mapInArrow(scan, f"key {kind}, code long, least long, content long, first int, last int"))
-    shared = every.where("least is not null").groupBy("least")
-    shared = shared.agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-    common = stored(every.join(shared.where("n > 1").drop("n"), "least"))
-    forms = common.where("mixed").groupBy("least", "content")
-    forms = stored(forms.agg(F.count("*").alias("n"), F.min(F.struct("key", "code", "first", "last")).alias("one")))
-
     place = ["key", "code", "first", "last"]
-    settled = common.where("mixed").join(forms.where("n > 1").select("least", "content"), ["least", "content"])
-    found = every.where("least is null").select(place).union(common.where("not mixed").select(place))
-    found = found.union(settled.select(place)).union(_compared(known, forms, kind))
+    found, rows = every.where("least is null").select(place), every.where("least is not null")
+    for width in (*WIDTHS, None):
+        shared = rows.groupBy("least").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+        common = stored(rows.join(shared.where("n > 1").drop("n"), "least"))
+        forms = common.where("mixed").groupBy("least", "content")
+        forms = stored(forms.agg(F.count("*").alias("n"), F.min(F.struct("key", "code", "first", "last")).alias("one")))
+        settled = common.where("mixed").join(forms.where("n > 1").select("least", "content"), ["least", "content"])
+        found = found.union(common.where("not mixed").select(place)).union(settled.select(place))
+        crowds = stored(forms.groupBy("least").count().where(F.col("count") > CROWD).select("least"))
+        if width is None or crowds.isEmpty():
+            break
+        crowds = F.broadcast(crowds)
+        found = found.union(_compared(known, forms.join(crowds, "least", "left_anti"), kind))
+        rows = stored(_divided(known, forms.join(crowds, "least", "left_semi"), kind, width))
+    found = found.union(_compared(known, forms, kind))
     spans = found.groupBy("key", "code").agg(F.collect_list(F.struct("first", "last")).alias("found"))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
@@ -126,11 +156,35 @@ def _in_parts(rows: pa.Table, size: int = 500) -> Iterator[pa.Table]:
             start = end
 
 
-def _compared(known: DataFrame, forms: DataFrame, kind: str) -> DataFrame:
-    """Repeated windows of runs that no other run equals, by suffix arrays."""
+def _with_texts(known: DataFrame, forms: DataFrame) -> DataFrame:
+    """The texts that hold one run of each form, with those runs."""
     wanted = forms.select("least", (F.col("n") == 1).alias("open"), "one.*").groupBy("key", "code")
     wanted = wanted.agg(F.collect_list(F.struct("least", "open", "first", "last")).alias("runs"))
     wanted = wanted.withColumnsRenamed({"key": "its_key", "code": "its_code"})
+    same = known["key"].eqNullSafe(wanted["its_key"]) & (known["code"] == wanted["its_code"])
+    return known.join(wanted, same).dropDuplicates(["key", "code"]).select("key", "code", "text", "runs")
+
+
+def _divided(known: DataFrame, forms: DataFrame, kind: str, width: int) -> DataFrame:
+    """The parts of one run of each form, as runs whose least hash is the part's key."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data = batch["text"][i].as_py().encode()
+                for run in batch["runs"][i].as_py():
+                    key, content, first, last = divided(data[run["first"] : run["last"] + LENGTH], width)
+                    rows = pa.array(np.full(len(key), i))
+                    columns = {"key": batch["key"].take(rows), "code": batch["code"].take(rows)}
+                    columns |= {"least": pa.array((key ^ np.int64(run["least"]).view(np.uint64)).view(np.int64)), "content": pa.array(content.view(np.int64))}
+                    columns |= {"first": pa.array(first + run["first"], pa.int32()), "last": pa.array(last + run["first"], pa.int32())}
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    return _with_texts(known, forms).mapInArrow(divide, f"key {kind}, code long, least long, content long, first int, last int")
+
+
+def _compared(known: DataFrame, forms: DataFrame, kind: str) -> DataFrame:
+    """Repeated windows of runs that no other run equals, by suffix arrays."""
     schema = f"key {kind}, code long, least long, open boolean, first int, bytes binary"
     result = f"key {kind}, code long, first int, last int"
     sent, returned = (to_arrow_schema(_parse_datatype_string(s)) for s in (schema, result))
@@ -154,8 +208,6 @@ def _compared(known: DataFrame, forms: DataFrame, kind: str) -> DataFrame:
                     found.append(base | {"first": start + a, "last": start + b})
             yield pa.RecordBatch.from_pylist(found, returned)
 
-    same = known["key"].eqNullSafe(wanted["its_key"]) & (known["code"] == wanted["its_code"])
-    once = known.join(wanted, same).dropDuplicates(["key", "code"]).select("key", "code", "text", "runs")
     count = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = once.mapInArrow(send, schema).repartition(count, "least").sortWithinPartitions("least")
+    dealt = _with_texts(known, forms).mapInArrow(send, schema).repartition(count, "least").sortWithinPartitions("least")
     return dealt.mapInArrow(compare, result)
