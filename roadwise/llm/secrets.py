@@ -27,6 +27,9 @@ ASSIGN_SIGNS = ("passw", "secret", "token", "api")
 SENSITIVE = re.compile(r"(?ai:passw|passphrase|pwd|secret|token|bearer|credential|api.?key|private.?key|access.?key|authorization)")
 SENSITIVE_SIGNS = ("passw", "passphrase", "pwd", "secret", "token", "bearer", "credential", "key", "authorization")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~!@$^&*-]{12,}")
+#: Marks that may stand around a credential within a candidate, and the parts that they leave.
+MARKS = "+/_=.~!@$^&*-"
+PART = re.compile(r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{12,}")
 #: Characters after a sensitive word in which candidates start.
 REACH = 60
 #: Characters of text on either side that the compressor knows.
@@ -54,8 +57,15 @@ def by_pattern(text: str) -> list[Span]:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Bytes that a stretch adds to its compressed surroundings, for each character."""
-    around = text[max(0, start - SURROUNDINGS) : start] + "\n" + text[end : end + SURROUNDINGS]
+    """Bytes that a stretch adds to its compressed surroundings, for each character.
+
+    Other copies of it don't count as surroundings, whatever marks stand around them.
+    """
+    size = end - start
+    before, after = text[max(0, start - SURROUNDINGS - size) : start], text[end : end + SURROUNDINGS + size]
+    for part in {text[start:end].strip(MARKS), *PART.findall(text, start, end)} - {""}:
+        before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+    around = before[-SURROUNDINGS:] + "\n" + after[:SURROUNDINGS]
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
     empty = len(packer.compress(b""))
