@@ -1,13 +1,15 @@
 """Finding credentials in texts by fixed patterns and by how badly a string compresses.
 
 A key or password is new to its surroundings: a compressor that already knows the text
-around it and the usual identifiers can't shorten it. Strings near a sensitive word are
-measured that way, and those that stay as long as they were are reported.
+around it and the usual identifiers can't shorten it. Strings on both sides of a sensitive word
+are measured that way, and those that stay as long as they were are reported. A string that is
+wrapped over several lines, such as a private key, is reported as a whole.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import zstandard
 
@@ -30,7 +32,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~!@$^&*-]{12,}")
 #: Marks that may stand around a credential within a candidate, and the parts that they leave.
 MARKS = "+/_=.~!@$^&*-"
 PART = re.compile(r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{12,}")
-#: Characters after a sensitive word in which candidates start.
+#: Neighbouring lines of base64 and nothing else. Line feeds may be written as escapes.
+WRAPPED = re.compile(r"(?:(?<![\w+/\\])|(?<=\\n))[A-Za-z0-9+/]{16,}(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t]*[A-Za-z0-9+/]+={0,2}(?=[\s\\\"'`]|$))+")
+LINE = re.compile(r"(?:(?<=\\n)|(?<![\w+/\\]))[A-Za-z0-9+/]+={0,2}")
+KEY_END = re.compile(r"(?:\s|\\[rn])*-----END")
+#: Characters after a sensitive word in which candidates start, and before it in which they end.
 REACH = 60
 #: Characters of text on either side that the compressor knows.
 SURROUNDINGS = 1000
@@ -72,19 +78,45 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(packer.compress(text[start:end].encode())) - empty) / (end - start)
 
 
+def wrapped(text: str) -> list[tuple[int, int]]:
+    """Start and end of each string that is wrapped over lines of the same length.
+
+    A shorter line ends it. After a single full line, that one counts only if it ends in padding
+    or the end marker of a key follows, as it could be any word.
+    """
+    found = []
+    for block in WRAPPED.finditer(text):
+        lines = [m.span() for m in LINE.finditer(text, *block.span())]
+        width, at = lines[0][1] - lines[0][0], 0
+        while at < len(lines) and lines[at][1] - lines[at][0] == width:
+            at += 1
+        if at < len(lines) and lines[at][1] - lines[at][0] < width:
+            end = lines[at][1]
+            at += at > 1 or text[end - 1] == "=" or KEY_END.match(text, end) is not None
+        if at > 1:
+            found.append((lines[0][0], lines[at - 1][1]))
+    return found
+
+
 def find(text: str) -> tuple[list[Span], list[Span]]:
     """Spans by pattern, and novel strings near sensitive words that no pattern marks."""
     base, added = by_pattern(text), []
     lower = text.lower()
     if not any(sign in lower for sign in SENSITIVE_SIGNS):
         return base, added
-    marked = Marked(text, base)
+    marked, blocks = Marked(text, base), wrapped(text)
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    ends, block_ends = [end for _, end in strings], [end for _, end in blocks]
     for word in SENSITIVE.finditer(text):
+        near = strings[bisect_left(ends, word.start() - REACH) : bisect_left(ends, word.start())]
         for begin in CANDIDATE.finditer(text, word.end(), word.end() + REACH + 12):
-            m = CANDIDATE.match(text, begin.start())  # the whole string, beyond the reach too
-            span = Span(*m.span(), NOVEL)
-            mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and not marked.touches(span) and novelty(text, *m.span()) >= NOVELTY:
-                added.append(span)
-                marked.add(span)
+            near.append(CANDIDATE.match(text, begin.start()).span())  # the whole string, beyond the reach too
+        for start, end in near:
+            mixed = re.search("[0-9]", text[start:end]) and re.search("[A-Za-z]", text[start:end])
+            if mixed and not marked.touches(Span(start, end, NOVEL)) and novelty(text, start, end) >= NOVELTY:
+                at = bisect_left(block_ends, start + 1)
+                if at < len(blocks) and blocks[at][0] < end:
+                    start, end = min(start, blocks[at][0]), max(end, blocks[at][1])
+                added.append(Span(start, end, NOVEL))
+                marked.add(added[-1])
     return base, added
