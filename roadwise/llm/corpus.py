@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwise.llm import decontaminate, mixing, pages, passages, personal, quality, secrets, simhash, substrings, tokens
+from roadwise.llm import decontaminate, infill, language, mixing, pages, passages, personal, quality, secrets, simhash, substrings, tokens
 from roadwise.llm.common import read_table, stored
 from roadwise.llm.spans import report
 from roadwise.runtime import new_work_dir
@@ -16,6 +16,8 @@ from roadwise.runtime import new_work_dir
 SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
 #: The id that ends each document in the token shards.
 END_ID = 0
+#: Seed of the cuts that part documents into prefix, middle and suffix.
+INFILL_SEED = 42
 #: Documents and pages whose text surrounds made-up training examples.
 TRAINING_TEXTS = 500
 
@@ -112,3 +114,26 @@ def encoded(docs: DataFrame, out: str) -> DataFrame:
     """Token shards of ``docs`` in the folder ``out``, described document by document."""
     records = tokens.write_shards(docs, "doc_id", "text", byte_tokenizer(), out, END_ID)
     return tokens.read_records(records, out).withColumnRenamed("key", "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them.
+
+    The documents that take no part in training are ``held_out``. A null text gives ``und``.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    answer = language.identified(F.col("text"), language.train(docs.where(~held_out), "text", "lang"))
+    named = docs.select("doc_id", held_out.alias("held_out"), answer.alias("a"))
+    return named.select("doc_id", "held_out", F.col("a.lang").alias("lang_pred"), F.col("a.score").alias("score"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a training text for filling in the middle, described by hashes.
+
+    ``restored_sha256`` is that of the text taken back out of the training text. Null counts as empty.
+    """
+    docs = read_table(spark, folder, "documents")
+    made = docs.select("doc_id", infill.with_middle_last(F.col("text"), F.col("doc_id"), INFILL_SEED).alias("m")).select("doc_id", "m.*")
+    hashes = F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
