@@ -143,11 +143,6 @@ def feature_scaler() -> StandardScaler:
     return StandardScaler(inputCol="features", outputCol="scaledFeatures", withMean=False, withStd=True)
 
 
-def index_categories(df: DataFrame, roles: Roles) -> DataFrame:
-    """Add ``<column>_idx`` for each categorical column, ranked over ``df`` itself."""
-    return category_indexer(roles).fit(df).transform(df)
-
-
 def fitted_feature_steps(roles: Roles, scale: bool = True) -> list:
     """Category indexing, assembly and scaling; these learn from the rows they are fitted on."""
     steps = [category_indexer(roles), feature_assembler(roles)]

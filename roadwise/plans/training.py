@@ -21,10 +21,10 @@ from roadwise.ml import features as M
 from roadwise.ml import training as T
 from roadwise.operators.analytics import preview
 from roadwise.operators.landing import collapse_repeats, to_warehouse_rows
-from roadwise.runtime import new_work_dir, shared_root
+from roadwise.runtime import data_version, new_work_dir, shared_root
 from roadwise.schema import CATEGORICAL_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS
 from roadwise.sources import csv as csvio
-from roadwise.sources.tables import accident_landing, accident_rows, scored_rows
+from roadwise.sources.tables import accident_landing, accident_rows, scored_rows, table_path
 
 # Feature-vector output rows are compared by id; ids pass through every step.
 KEY = "id"
@@ -156,10 +156,9 @@ def train_model(kind: str, train: DataFrame, test: DataFrame, roles: M.Roles, mo
 
 def models_folder(spark: SparkSession, data_dir: str) -> str:
     """Where the models trained on the rows of ``data_dir`` are published: one place under
-    the shared root for these very rows, whose models every training run replaces."""
-    rows = accident_rows(spark, data_dir)
-    state = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:16]
+    the shared root for this state of its files, whose models every training run replaces."""
+    path = table_path(data_dir, "accident_rows")
+    digest = hashlib.sha1(f"{path} {data_version(spark, path)}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/models/{digest}"
 
 
@@ -171,7 +170,7 @@ def _trained(spark: SparkSession, data_dir: str, kind: str) -> TrainedModel:
 def published_model(spark: SparkSession, data_dir: str, kind: str) -> str:
     """The published model of ``kind`` for ``data_dir``, trained first if none exists."""
     path = f"{models_folder(spark, data_dir)}/{kind}"
-    if not csvio.path_exists(spark, f"{path}/metadata"):
+    if not T.has_model(spark, path):
         _trained(spark, data_dir, kind)
     return path
 

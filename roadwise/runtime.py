@@ -48,6 +48,39 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the session can reach."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def data_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files at ``path`` do, from their sizes, number and time
+    of change. Reads no data."""
+    files, place = _file_system(spark, path)
+    summary, changed = files.getContentSummary(place), files.getFileStatus(place).getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{changed}"
+
+
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step, so that readers find the old text or the new one."""
+    sc = spark.sparkContext
+    files, draft = _file_system(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    kind = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), sc._jsc.hadoopConfiguration()).rename(draft, hadoop.Path(path), options)
+
+
 class with_conf:
     """Temporarily set session settings, restoring the earlier values on exit."""
 

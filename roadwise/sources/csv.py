@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from roadwise.functions.text import NULL_TOKENS
 from roadwise.operators.typed import to_staging_types
+from roadwise.runtime import path_exists
 from roadwise.schema import RECORD_COLUMNS, text_schema
 
 CSV_OPTIONS = {
@@ -116,20 +117,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def load_typed_csv(spark: SparkSession, path: str, fallback: str | None = None) -> DataFrame:
     """Load clean CSV text into the typed staging layout, binding the 46 columns by
     position. Uses ``fallback`` (the raw export) when no clean dataset exists. Any value
     that does not convert fails the whole load.
     """
     source = path
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if fallback is None:
             raise FileNotFoundError(path)
         source = fallback
@@ -137,17 +131,6 @@ def load_typed_csv(spark: SparkSession, path: str, fallback: str | None = None)
     return to_staging_types(text)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system the session can reach."""
-    return _exists(spark, path)
-
-
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Export a small result as one headed CSV file with bare column names."""
     write_csv(df, path, single_file=single_file)
-
-
-__all__ = [
-    "CSV_OPTIONS", "read_raw_csv", "write_csv", "read_csv", "load_typed_csv", "export_csv",
-    "path_exists",
-]

@@ -20,7 +20,7 @@ from roadwise.operators.typed import require_constraints
 from roadwise.schema import warehouse_columns
 from roadwise.sources import csv as csvio
 from roadwise.sources import warehouse as wh
-from roadwise.sources.csv import path_exists
+from roadwise.runtime import path_exists
 
 
 def _committed(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
