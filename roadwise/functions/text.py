@@ -40,12 +40,6 @@ def strip_or_null(c: Column) -> Column:
     return F.nullif(strip_ws(c), F.lit(""))
 
 
-def tokens_to_null_then_strip(c: Column) -> Column:
-    """Missing-value tokens (exact, before trimming) become null; other values are
-    trimmed and null when left empty."""
-    return F.when(~c.isin(NULL_TOKENS), strip_or_null(c))
-
-
 def exact_boolean(c: Column) -> Column:
     """Exactly 'True' is true and exactly 'False' is false; anything else is null."""
     return F.when(c == F.lit("True"), F.lit(True)).when(c == F.lit("False"), F.lit(False))

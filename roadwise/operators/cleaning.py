@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwise.functions.text import (
+    NULL_TOKENS,
     exact_boolean,
     plain_decimal_in_range,
     strip_or_null,
     strip_ws,
-    tokens_to_null_then_strip,
 )
+from roadwise.runtime import written
 from roadwise.schema import FEED_META_COLUMNS, FLAG_COLUMNS, RECORD_COLUMNS
 
 KEPT = "kept"
@@ -41,14 +42,19 @@ def _map_columns(df: DataFrame, cols: Sequence[str], fn) -> DataFrame:
     return df.select(*[fn(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
+def _blank_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Values left empty become null. A step of its own, so that no value is trimmed twice."""
+    return _map_columns(df, cols, lambda c: F.when(c != "", c))
+
+
 def trim_and_blank(df: DataFrame, cols: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Strip surrounding white space from ``cols``; values left empty become null."""
-    return _map_columns(df, cols, strip_or_null)
+    return _blank_to_null(_map_columns(df, cols, strip_ws), cols)
 
 
 def normalize_missing(df: DataFrame, cols: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Missing-value tokens become null (exact match before trimming), then trim and blank."""
-    return _map_columns(df, cols, tokens_to_null_then_strip)
+    return _blank_to_null(_map_columns(df, cols, lambda c: strip_ws(F.when(~c.isin(NULL_TOKENS), c))), cols)
 
 
 def parse_flags(df: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:
@@ -74,7 +80,8 @@ def mark_first(df: DataFrame, key: Column, order: str = "line_no", out: str = "_
     """Add ``out``: true on the row with the smallest ``order`` among rows sharing ``key``.
 
     ``order`` must be unique. Null keys form one group. The joined side holds only keys
-    that several rows share, which adaptive execution broadcasts if they prove to be few.
+    that several rows share. It is written first: if they prove to be few, Spark broadcasts them
+    and the wide rows aren't shuffled.
     """
     repeated = (
         df.select(key.alias("_key"), F.col(order))
@@ -83,6 +90,7 @@ def mark_first(df: DataFrame, key: Column, order: str = "line_no", out: str = "_
         .where(F.col("_n") > 1)
         .select("_key", "_first")
     )
+    repeated = written(repeated, "repeated-keys")
     first = F.col("_first").isNull() | (F.col("_first") == F.col(order))
     return (
         df.join(repeated, key.eqNullSafe(F.col("_key")), "left")

@@ -1,9 +1,9 @@
 """Ingest: raw export lines to a clean dataset, typed staging rows and the warehouse table.
 
-The cleaning job labels every raw line once (kept, repeated id, unusable position) and
-writes the labelled lines parted by outcome, counting them on the way. From the written
-parts come the clean dataset (headed CSV), the quarantine of rejected lines with their
-reason, and the six-count quality report.
+The cleaning job labels every raw line (kept, repeated id, unusable position) and writes the
+kept ones as the clean dataset (headed CSV), counting all of them on the way for the quality
+report. The quarantine of rejected lines with their reason comes from a second scan, which
+reads only the columns that decide.
 The typed load reads the clean CSV back by column position and fails on any value that
 does not convert; the warehouse load checks the staging rules first and writes nothing
 when one is broken.
@@ -41,13 +41,9 @@ def run_cleaning(feed: DataFrame, out_dir: str) -> CleaningRun:
     output), the quarantine of rejected lines and the quality report under ``out_dir``.
     """
     run = CleaningRun(f"{out_dir}/clean", f"{out_dir}/quality_report", f"{out_dir}/quarantine")
-    spark, labelled = feed.sparkSession, f"{out_dir}/labelled"
-    classified, counts = C.classify_feed(feed), Observation()
-    observed = classified.observe(counts, *C.quality_counts())
-    observed.write.mode("overwrite").partitionBy("outcome").parquet(labelled)
-    written = spark.read.schema(classified.schema).parquet(labelled)
-    csvio.write_csv(C.clean_rows(written), run.clean_path)
-    C.rejected_lines(written).write.mode("overwrite").parquet(run.quarantine_path)
+    spark, classified, counts = feed.sparkSession, C.classify_feed(feed), Observation()
+    csvio.write_csv(C.clean_rows(classified.observe(counts, *C.quality_counts())), run.clean_path)
+    C.rejected_lines(classified).write.mode("overwrite").parquet(run.quarantine_path)
     report = spark.createDataFrame([counts.get], C.quality_report(classified).schema)
     csvio.write_csv(report, run.report_path, single_file=True)
     return run
@@ -63,8 +59,8 @@ def clean_export_files(spark: SparkSession, export_path: str, out_dir: str, by_n
     their headings; all values are read as text. The files count as delivered in order of
     arrival or, with ``by_name``, of their names. Fails if the path is missing. Returns the
     clean dataset as written under ``out_dir``."""
-    run = run_cleaning(csvio.read_raw_csv(spark, export_path, columns=RECORD_COLUMNS, by_name=by_name), out_dir)
-    return read_clean(spark, run.clean_path)
+    lines = csvio.read_raw_csv(spark, export_path, columns=RECORD_COLUMNS, by_name=by_name, work_dir=f"{out_dir}/lines")
+    return read_clean(spark, run_cleaning(lines, out_dir).clean_path)
 
 
 def trim_and_blank_feed(spark: SparkSession, data_dir: str) -> DataFrame:

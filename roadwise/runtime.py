@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -43,6 +43,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into a new work folder and read back, so that Spark knows its size
+    when it plans a join."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
