@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: The inside of a tag. A quote opens a value only after an equals sign; elsewhere it is a plain character.
+_INSIDE = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+|[^>=]++)*+"""
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|iframe|svg)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
-    |<[!?][^>]*+>""",
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|noscript|template|iframe|svg)\b{_INSIDE}>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>{_INSIDE})(?:>|\Z)
+    |<[!?][^>]*+(?:>|\Z)""",
     re.S | re.I | re.X,
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -53,6 +55,16 @@ class Page:
 def parse(html: str) -> Page:
     """Read a page as browsers do with missing and stray end tags."""
     page, open_, at = Page(), [0], 0
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open_``
+
+    def close(depth: int) -> None:
+        for node in open_[depth:]:
+            depths[page.tags[node]].pop()
+        del open_[depth:]
+
+    def innermost(tags: frozenset[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths.get(t)), default=0)
+
     for m in TOKEN.finditer(html):
         if m.start() > at:
             page.pieces.append((open_[-1], unescape(html[at : m.start()])))
@@ -63,25 +75,21 @@ def parse(html: str) -> Page:
         if tag not in INLINE:
             page.pieces.append((-1, " "))
         if m["end"]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if page.tags[open_[i]] == tag), 0)
-            if depth:
-                del open_[depth:]
+            if depths.get(tag):
+                close(depths[tag][-1])
             continue
         if tag in VOID:
             continue
-        ended = ENDS.get(tag, frozenset()) | (frozenset() if tag in INLINE else {"p"})
-        for i in range(len(open_) - 1, 0, -1):
-            if page.tags[open_[i]] in ended:
-                del open_[i:]
-                break
-            if page.tags[open_[i]] in FENCES:
-                break
+        ended = innermost(ENDS.get(tag, frozenset()) | (frozenset() if tag in INLINE else {"p"}))
+        if ended and ended >= innermost(FENCES):
+            close(ended)
         more = m["more"]
         truth = TRUTH.search(more)
         page.parents.append(open_[-1])
         page.tags.append(tag)
         page.names.append(" ".join("".join(x) for x in NAMES.findall(more)).lower() if more else "")
         page.truth.append(int(truth[1]) if truth else page.truth[open_[-1]])
+        depths[tag].append(len(open_))
         open_.append(len(page.tags) - 1)
     if at < len(html):
         page.pieces.append((open_[-1], unescape(html[at:])))

@@ -22,7 +22,8 @@ from roadwise.llm.common import stored
 
 #: Words from which a repeated sentence, or some short ones in the same order, go by themselves.
 LONG = 8
-SENTENCE = re.compile(r"[^\n.!?]*[^\s.!?][^\n.!?]*[.!?]*|[.!?]+")
+#: A sentence with the white space before it, or white space at the end of a line.
+SENTENCE = re.compile(r"[^\S\n]*+(?:[^\s.!?][^\n.!?]*+[.!?]*+|[.!?]++)|[^\S\n]++")
 WORD = re.compile(r"\w+")
 
 

@@ -21,7 +21,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -32,6 +32,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def _digits(text: str) -> str:
     return "".join(re.findall("[0-9]", text))
 
@@ -54,7 +60,7 @@ def _emails(text: str) -> list[Span]:
 def by_pattern(text: str) -> list[Span]:
     """Mail addresses, IP addresses, card numbers and international phone numbers."""
     found = _emails(text)
-    found += [Span(*m.span(), "ip") for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    found += [Span(*m.span(), "ip") for m in IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
             found.append(Span(*m.span(), "card"))
@@ -64,7 +70,7 @@ def by_pattern(text: str) -> list[Span]:
 
 #: Loose patterns, each with the kind it proposes.
 PROPOSALS = (
-    ("email", re.compile(r"[\w.+-]+ ?(?:[(\[{<] ?(?:at|@) ?[)\]}>]|@| at (?=[\w-]+ ?(?:[(\[{] ?dot|dot ))) ?[\w-]+(?: ?(?:[(\[{] ?(?:dot|\.) ?[)\]}]|\.| dot ) ?[A-Za-z]{2,})+", re.I)),
+    ("email", re.compile(r"(?<![\w.+-])[\w.+-]++ ?(?:[(\[{<] ?(?:at|@) ?[)\]}>]|@| at (?=[\w-]+ ?(?:[(\[{] ?dot|dot ))) ?[\w-]+(?: ?(?:[(\[{] ?(?:dot|\.) ?[)\]}]|\.| dot ) ?[A-Za-z]{2,})+", re.I)),
     ("ip", re.compile(r"(?<![\w:])(?:[0-9a-f]{1,4}:){3,7}:?[0-9a-f]{1,4}(?![\w:])", re.I)),
     ("card", re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./-]?[0-9]{4}){2}[ ./-]?[0-9]{1,7}(?![\w])")),
     ("phone", re.compile(r"(?<![\w.(])\(?[0-9][0-9 ()./-]{5,18}[0-9](?!\w)")),

@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
@@ -33,7 +34,7 @@ SLOTS_PER_KEY = 2.0
 #: Distinct words a task remembers before it starts afresh, which bounds its memory.
 REMEMBERED_WORDS = 600_000
 #: Documents encoded together.
-SLICE = 256
+SLICE = 1024
 
 
 class PerfectHash:
@@ -132,29 +133,39 @@ class Encoder:
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.append(starts[1:], len(ids))])
         self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts behind each other, ``end_id`` after each, and how many each has.
+
+        Python only looks at the distinct words. Their ids are then gathered for all places at once.
+        """
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
-        parts = [text.split(" ") for text in texts]
-        heads = self._whole([p[0] for p in parts])
-        tails = [p[1:] for p in parts]
-        if new := set().union(*tails).difference(self.known):
+        parts = pc.split_pattern(texts, " ")
+        words, edges = parts.flatten(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := set(distinct).difference(self.known):
             self._learn(new)
-        out, alone = [], []
-        for i, (head, tail) in enumerate(zip(heads, tails, strict=True)):
-            at = np.fromiter(map(self.known.__getitem__, tail), np.int64, len(tail))
-            if tail and (at.min() < 0 or parts[i][0][-1:].isspace() or not parts[i][0]):
-                alone.append(i)
-                out.append(head)
-                continue
-            sizes = self.bounds[at + 1] - self.bounds[at]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            take = np.arange(total) + np.repeat(self.bounds[at] - ends + sizes, sizes)
-            out.append(np.concatenate([head, self.ids[take]]))
-        for i, ids in zip(alone, self._whole([texts[i] for i in alone]), strict=True):
-            out[i] = ids
-        return out
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        first, counts = edges[:-1], np.diff(edges)
+        in_tail = np.ones(len(at), bool)
+        in_tail[first] = False
+        heads = words.take(pa.array(first)).to_pylist()
+        joined = np.array([not h or h[-1].isspace() for h in heads]) & (counts > 1)
+        alone = joined | np.logical_or.reduceat((at < 0) & in_tail, first)
+        for i in np.flatnonzero(alone):
+            heads[i] = texts[int(i)].as_py()
+
+        own = self._whole(heads)
+        pool = np.concatenate([self.ids, *own, np.array([end_id], self.dtype)])
+        starts, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
+        sizes[in_tail & np.repeat(alone, counts)] = 0
+        sizes[first] = [len(ids) for ids in own]
+        starts[first] = len(self.ids) + np.cumsum(sizes[first]) - sizes[first]
+        starts, sizes = np.insert(starts, edges[1:], len(pool) - 1), np.insert(sizes, edges[1:], 1)
+        ends = np.cumsum(sizes)
+        take = np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
+        return pool[take], np.diff(ends[edges[1:] + np.arange(len(counts))], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -183,12 +194,11 @@ def _shard_writer(tokenizer: str, folder: str, end_id: int, key_type: pa.DataTyp
         def payload(out) -> None:
             for batch in batches:
                 keys.extend(batch.column(0).to_pylist())
-                texts = batch.column(1)
+                texts = batch.column(1).fill_null("")
                 for at in range(0, len(texts), SLICE):
-                    found = encode.encode([t or "" for t in texts.slice(at, SLICE).to_pylist()])
-                    sizes.extend(len(ids) + 1 for ids in found)
-                    end = np.array([end_id], encode.dtype)
-                    out.write(np.concatenate([x for ids in found for x in (ids, end)]).tobytes())
+                    ids, counts = encode.encode(texts.slice(at, SLICE), end_id)
+                    sizes.extend(counts.tolist())
+                    out.write(ids.tobytes())
 
         _write_whole(files, f"{root}/shard-{shard}.ids", payload)
         if not keys:
