@@ -5,7 +5,8 @@ a run. Equal windows have equal least hashes, so only runs that share theirs are
 Runs with equal bytes are settled at once. Of the others, one of each form is sent on, and
 a suffix array of the forms that share a least hash shows which of their windows recur.
 A string with many different surroundings gives many forms. They are first divided by more of
-what equal windows share, so that no suffix array has to hold them all.
+what equal windows share, so that no suffix array has to hold them all. The bytes of the forms are
+taken from the texts once.
 """
 
 from __future__ import annotations
@@ -78,15 +79,16 @@ def divided(data: bytes, width: int) -> tuple[np.ndarray, ...]:
 
 
 def cut(text: str | None, found: list[dict] | None) -> dict:
-    """Figures of a text without the bytes of the repeated windows ``found``."""
+    """A text without the bytes of the repeated windows ``found``, and its figures."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     change = np.zeros(len(data) + 1, np.int64)
     if found:
         np.add.at(change, [r["first"] for r in found], 1)
         np.add.at(change, [r["last"] + LENGTH for r in found], -1)
     gone = np.cumsum(change[:-1]) > 0
+    kept = data[~gone].tobytes()
     figures = {"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": len(_ranges(gone)[0])}
-    return figures | {"kept_sha256": sha256(data[~gone].tobytes()).hexdigest()}
+    return figures | {"kept_sha256": sha256(kept).hexdigest(), "text": kept.decode(errors="ignore")}
 
 
 def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -94,11 +96,12 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     Texts are judged as UTF-8 and as they were, so no copy of a string stays, and the other
     place may be in the same text. Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (stretches removed) and ``kept_sha256`` of the remaining bytes. Null counts as empty.
+    (stretches removed), ``kept_sha256`` of the remaining bytes and the remaining ``text``, without
+    characters that were cut apart. Null counts as empty.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    known = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    known = known.withColumn("code", F.xxhash64("text"))
+    code = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("code"))
+    known = docs.select(code.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    doc = f"doc {known.schema['doc'].dataType.simpleString()}"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,41 +112,41 @@ def without_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
                 least, content, first, last, from_, to = runs(data)
                 rows = pa.array(np.full(len(least) + len(from_), i))
                 gap = np.ones(len(from_), bool)
-                columns = {"key": batch["key"].take(rows), "code": batch["code"].take(rows)}
+                columns = {"doc": batch["doc"].take(rows), "base": pa.array(np.zeros(len(rows), np.int32))}
                 for name, values in (("least", least), ("content", content)):
                     padded = np.concatenate([values.view(np.int64), np.zeros(len(gap), np.int64)])
                     columns[name] = pa.array(padded, mask=np.concatenate([np.zeros(len(least), bool), gap]))
                 columns |= {"first": pa.array(np.concatenate([first, from_]), pa.int32()), "last": pa.array(np.concatenate([last, to]), pa.int32())}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    every = stored(known.mapInArrow(scan, f"key {kind}, code long, least long, content long, first int, last int"))
-    place = ["key", "code", "first", "last"]
+    every = stored(known.mapInArrow(scan, f"{doc}, base int, least long, content long, first int, last int"))
+    place = ["doc", "first", "last"]
     found, rows = every.where("least is null").select(place), every.where("least is not null")
+    source = known.select("doc", F.lit(0).alias("base"), F.encode("text", "utf-8").alias("bytes"))
     for width in (*WIDTHS, None):
         shared = rows.groupBy("least").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
         common = stored(rows.join(shared.where("n > 1").drop("n"), "least"))
         forms = common.where("mixed").groupBy("least", "content")
-        forms = stored(forms.agg(F.count("*").alias("n"), F.min(F.struct("key", "code", "first", "last")).alias("one")))
+        forms = stored(forms.agg(F.count("*").alias("n"), F.min(F.struct("doc", "base", "first", "last")).alias("one")))
         settled = common.where("mixed").join(forms.where("n > 1").select("least", "content"), ["least", "content"])
         found = found.union(common.where("not mixed").select(place)).union(settled.select(place))
+        pieces = stored(_pieces(source, forms, doc))
         crowds = stored(forms.groupBy("least").count().where(F.col("count") > CROWD).select("least"))
         if width is None or crowds.isEmpty():
             break
-        crowds = F.broadcast(crowds)
-        found = found.union(_compared(known, forms.join(crowds, "least", "left_anti"), kind))
-        rows = stored(_divided(known, forms.join(crowds, "least", "left_semi"), kind, width))
-    found = found.union(_compared(known, forms, kind))
-    spans = found.groupBy("key", "code").agg(F.collect_list(F.struct("first", "last")).alias("found"))
-
-    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        found = found.union(_compared(pieces.join(crowds, "least", "left_anti"), doc))
+        source = pieces.join(crowds, "least", "left_semi").withColumnRenamed("first", "base")
+        rows = stored(_divided(source, doc, width))
+    found = found.union(_compared(pieces, doc))
+    spans = found.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    fields = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "text": pa.string()}
+
+    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     def remaining(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = [cut(t, w) for t, w in zip(texts.to_pylist(), windows.to_pylist(), strict=True)]
-        fields = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
-        return pa.array(rows, pa.struct(fields))
+        return pa.array([cut(t.as_py(), w.as_py()) for t, w in zip(texts, windows, strict=True)], pa.struct(fields))
 
-    same = known["key"].eqNullSafe(spans["key"]) & (known["code"] == spans["code"])
-    joined = known.join(spans, same, "left").select(known["key"].alias(key), remaining(known["text"], "found").alias("r"))
-    return joined.select(key, "r.*")
+    joined = known.join(spans.hint("merge"), "doc", "left")  # the spans grow with the texts
+    return joined.select(F.col("doc.key").alias(key), remaining("text", "found").alias("r")).select(key, "r.*")
 
 
 def _in_parts(rows: pa.Table, size: int = 500) -> Iterator[pa.Table]:
@@ -156,58 +159,58 @@ def _in_parts(rows: pa.Table, size: int = 500) -> Iterator[pa.Table]:
             start = end
 
 
-def _with_texts(known: DataFrame, forms: DataFrame) -> DataFrame:
-    """The texts that hold one run of each form, with those runs."""
-    wanted = forms.select("least", (F.col("n") == 1).alias("open"), "one.*").groupBy("key", "code")
-    wanted = wanted.agg(F.collect_list(F.struct("least", "open", "first", "last")).alias("runs"))
-    wanted = wanted.withColumnsRenamed({"key": "its_key", "code": "its_code"})
-    same = known["key"].eqNullSafe(wanted["its_key"]) & (known["code"] == wanted["its_code"])
-    return known.join(wanted, same).dropDuplicates(["key", "code"]).select("key", "code", "text", "runs")
-
+def _pieces(source: DataFrame, forms: DataFrame, doc: str) -> DataFrame:
+    """The bytes of one run of each form. A form is ``open`` if only that run has it.
 
-def _divided(known: DataFrame, forms: DataFrame, kind: str, width: int) -> DataFrame:
-    """The parts of one run of each form, as runs whose least hash is the part's key."""
+    ``source`` has ``bytes`` that start at ``base`` of their text.
+    """
+    wanted = forms.select("least", (F.col("n") == 1).alias("open"), "one.*").groupBy("doc", "base")
+    wanted = wanted.agg(F.collect_list(F.struct("least", "open", "first", "last")).alias("runs"))
+    held = source.join(wanted.hint("merge"), ["doc", "base"]).dropDuplicates(["doc", "base"])
+    schema = f"{doc}, least long, open boolean, first int, bytes binary"
+    sent = to_arrow_schema(_parse_datatype_string(schema))
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                data = batch["text"][i].as_py().encode()
+                data, base, name, rows = batch["bytes"][i].as_py(), batch["base"][i].as_py(), batch["doc"][i].as_py(), []
                 for run in batch["runs"][i].as_py():
-                    key, content, first, last = divided(data[run["first"] : run["last"] + LENGTH], width)
-                    rows = pa.array(np.full(len(key), i))
-                    columns = {"key": batch["key"].take(rows), "code": batch["code"].take(rows)}
-                    columns |= {"least": pa.array((key ^ np.int64(run["least"]).view(np.uint64)).view(np.int64)), "content": pa.array(content.view(np.int64))}
-                    columns |= {"first": pa.array(first + run["first"], pa.int32()), "last": pa.array(last + run["first"], pa.int32())}
-                    yield pa.RecordBatch.from_pydict(columns)
+                    rows.append(run | {"doc": name, "bytes": data[run["first"] - base : run.pop("last") - base + LENGTH]})
+                yield pa.RecordBatch.from_pylist(rows, sent)
 
-    return _with_texts(known, forms).mapInArrow(divide, f"key {kind}, code long, least long, content long, first int, last int")
+    return held.select("doc", "base", "bytes", "runs").mapInArrow(send, schema)
 
 
-def _compared(known: DataFrame, forms: DataFrame, kind: str) -> DataFrame:
-    """Repeated windows of runs that no other run equals, by suffix arrays."""
-    schema = f"key {kind}, code long, least long, open boolean, first int, bytes binary"
-    result = f"key {kind}, code long, first int, last int"
-    sent, returned = (to_arrow_schema(_parse_datatype_string(s)) for s in (schema, result))
+def _divided(source: DataFrame, doc: str, width: int) -> DataFrame:
+    """The parts of the runs in ``source``, as runs whose least hash is the part's key."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                data = batch["text"][i].as_py().encode()
-                base = {"key": batch["key"][i].as_py(), "code": batch["code"][i].as_py()}
-                rows = []
-                for run in batch["runs"][i].as_py():
-                    rows.append(base | run | {"bytes": data[run["first"] : run.pop("last") + LENGTH]})
-                yield pa.RecordBatch.from_pylist(rows, sent)
+                base, least = batch["base"][i].as_py(), batch["least"][i].as_py()
+                key, content, first, last = divided(batch["bytes"][i].as_py(), width)
+                rows = pa.array(np.full(len(key), i))
+                columns = {"doc": batch["doc"].take(rows), "base": batch["base"].take(rows)}
+                columns |= {"least": pa.array((key ^ np.int64(least).view(np.uint64)).view(np.int64)), "content": pa.array(content.view(np.int64))}
+                columns |= {"first": pa.array(first + base, pa.int32()), "last": pa.array(last + base, pa.int32())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return source.select("doc", "base", "least", "bytes").mapInArrow(divide, f"{doc}, base int, least long, content long, first int, last int")
+
+
+def _compared(pieces: DataFrame, doc: str) -> DataFrame:
+    """Repeated windows of runs that no other run equals, by suffix arrays."""
+    result = f"{doc}, first int, last int"
+    returned = to_arrow_schema(_parse_datatype_string(result))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (part for table in whole_groups(batches, ["least"]) for part in _in_parts(table)):
             marks, found = recurring_windows(rows["bytes"].to_pylist(), LENGTH), []
             for i in np.flatnonzero(rows["open"].to_numpy()):
-                start, base = rows["first"][i].as_py(), {c: rows[c][i].as_py() for c in ("key", "code")}
+                start, name = rows["first"][i].as_py(), rows["doc"][i].as_py()
                 for a, b in zip(*map(np.ndarray.tolist, _ranges(marks[i])), strict=True):
-                    found.append(base | {"first": start + a, "last": start + b})
+                    found.append({"doc": name, "first": start + a, "last": start + b})
             yield pa.RecordBatch.from_pylist(found, returned)
 
-    count = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _with_texts(known, forms).mapInArrow(send, schema).repartition(count, "least").sortWithinPartitions("least")
-    return dealt.mapInArrow(compare, result)
+    count = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(count, "least").sortWithinPartitions("least").mapInArrow(compare, result)
