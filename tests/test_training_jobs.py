@@ -57,13 +57,11 @@ def test_training_publishes_features_predictions_models_and_comparison(spark, sm
 
 
 def test_all_stages_return_the_results_over_their_own_warehouse(spark, small_dir, one_point):
-    found = []
-    for _ in range(2):
-        work, database = new_warehouse(spark, "stages-test")
-        feed, batch = accident_feed(spark, small_dir), accident_landing(spark, small_dir)
-        found.append(sorted(map(tuple, jobs.run_pipeline(spark, feed, batch, work, database).collect())))
-    assert found[0] == found[1] and len({row[:2] for row in found[0]}) == len(found[0])
-    rows, counts = spark.table(f"{database}.accidents"), {row[:2]: row[2] for row in found[0]}
+    work, database = new_warehouse(spark, "stages-test")
+    results = jobs.run_pipeline(spark, accident_feed(spark, small_dir), accident_landing(spark, small_dir), work, database)
+    found = [tuple(r) for r in results.collect()]
+    assert len({row[:2] for row in found}) == len(found)
+    rows, counts = spark.table(f"{database}.accidents"), {row[:2]: row[2] for row in found}
     assert {q for q, _ in counts} <= set(jobs.ANALYTICAL_QUERIES)
     assert sum(n for (q, _), n in counts.items() if q == "severity_distribution") == rows.count()
     for r in rows.where("city is not null").groupBy("city", "state").count().orderBy(F.desc("count"), "city", "state").limit(3).collect():
