@@ -28,7 +28,7 @@ def fill_from_station(rows: DataFrame, hours: int = 3) -> DataFrame:
     Readings are first reduced to one for each station and time, and asked for once for each
     station and start time. They are ordered within a station's day, so the largest group is
     bounded by the moments of a day however many accidents a station has. Readings near
-    midnight count for both days.
+    midnight count for all days that they are near to.
     """
     kinds = dict(rows.dtypes)
     known = {c: F.when(~F.isnan(c), F.col(c)) if kinds[c] == "double" else F.col(c) for c in WEATHER_COLUMNS}
@@ -38,7 +38,7 @@ def fill_from_station(rows: DataFrame, hours: int = 3) -> DataFrame:
         .groupBy(_STATION, F.col("weather_timestamp").alias("at"))
         .agg(*[F.min(F.when(F.col(c).isNotNull(), F.struct("id", F.col(c).alias("value")))).alias(c) for c in WEATHER_COLUMNS])
     )
-    days = F.array_distinct(F.array(F.to_date(_shifted("at", -hours)), F.to_date(_shifted("at", hours))))
+    days = F.sequence(F.to_date(_shifted("at", -hours)), F.to_date(_shifted("at", hours)))
     readings = readings.select(
         _STATION, "at", F.explode(days).alias("day"), F.lit(False).alias("asked"),
         *[F.when(F.col(c).isNotNull(), F.struct("at", f"{c}.value")).alias(c) for c in WEATHER_COLUMNS],

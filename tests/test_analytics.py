@@ -131,3 +131,9 @@ def test_clearance_time_takes_a_middle_duration(spark):
     rows = [("TX", "Rain", 0, 1), ("TX", "Rain", 0, 2), ("TX", "Rain", 4, 1), ("TX", "Rain", 0, None), ("TX", "rain", 0, 5), ("TX", None, 0, 1)]
     got = {tuple(r) for r in clearance_time_by(_incidents(spark, rows)).collect()}
     assert got == {("Rain", 3, 60.0), ("rain", 1, 300.0)}
+
+
+def test_true_flags_become_rows(spark):
+    rows = spark.createDataFrame([("a", True, None), ("b", True, True), ("c", False, None)], "id string, bump boolean, stop boolean")
+    found = A.unpivot_flags(rows, ["bump", "stop"], keep=["id"]).collect()
+    assert sorted((r["id"], r["road_feature"]) for r in found) == [("a", "bump"), ("b", "bump"), ("b", "stop")]
