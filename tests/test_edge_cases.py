@@ -20,7 +20,7 @@ from roadwise.operators import analytics as A
 from roadwise.operators import cleaning as C
 from roadwise.operators.landing import to_warehouse_rows
 from roadwise.operators.typed import ConstraintViolation, constraint_violations, require_constraints, to_staging_types
-from roadwise.runtime import unique_name
+from roadwise.runtime import unique_name, written
 from roadwise.schema import FEED_META_COLUMNS, FLAG_COLUMNS, RECORD_COLUMNS, landing_schema, text_schema
 from roadwise.sources import csv as csvio
 from roadwise.sources import jdbc
@@ -384,8 +384,10 @@ def test_split_file_cleans_like_the_whole_file_whatever_its_headings(spark):
     assert sorted(whole.collect()) == sorted(kept)
 
 
-def test_only_repeated_ids_are_joined_to_the_feed(spark):
-    rows = spark.range(1000).selectExpr("id AS line_no", "cast(least(id, 990) AS string) AS id")
-    plan = C.mark_first(rows, F.col("id"))._jdf.queryExecution().optimizedPlan().toString()
-    assert "_n" in plan and "> 1" in plan
-    assert C.mark_first(rows, F.col("id")).where("_is_first").count() == 991
+def test_only_repeated_ids_are_joined_to_the_feed(spark, monkeypatch):
+    rows, joined = spark.range(1000).selectExpr("id AS line_no", "cast(least(id, 990) AS string) AS id"), []
+    monkeypatch.setattr(C, "written", lambda df, purpose: joined.append(written(df, purpose)) or joined[-1])
+    marked = C.mark_first(rows, F.col("id"))
+    assert [r["_key"] for r in joined[0].collect()] == ["990"]
+    assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
+    assert marked.where("_is_first").count() == 991
