@@ -8,9 +8,12 @@ score the held-out part. Queries over ``scored_rows`` evaluate stored prediction
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from roadwise.functions.geo import ecef_columns
 from roadwise.ml import evaluation as E
 from roadwise.ml import features as M
 from roadwise.ml import training as T
+from roadwise.ml.drift import stability_index
+from roadwise.ml.importance import permutation_importance
 from roadwise.operators.analytics import preview
 from roadwise.operators.landing import collapse_repeats, to_warehouse_rows
 from roadwise.runtime import data_version, new_work_dir, shared_root
@@ -29,6 +34,9 @@ from roadwise.sources.tables import accident_landing, accident_rows, scored_rows
 # Feature-vector output rows are compared by id; ids pass through every step.
 KEY = "id"
 
+# Folder of the model in which every severity weighs the same.
+BALANCED = "balanced_logistic_regression"
+
 
 def cyclical_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year and sine/cosine of month, day and hour of each start time."""
@@ -297,13 +305,19 @@ def run_training(rows: DataFrame, out_dir: str, models: str | None = None) -> Da
     )
 
 
+def _fit_balanced(train: DataFrame, roles: M.Roles, folder: str) -> PipelineModel:
+    """Fit and store a logistic regression in which every severity weighs the same."""
+    model = T.fit_full(T.with_balanced_weights(train), roles, T.logistic(weight="weight"))
+    T.save_model(model, folder)
+    return model
+
+
 def train_balanced_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a logistic regression in which every severity weighs the same, so that
     it recognises rare severe accidents; its recall per severity on the test rows beside
     that of the published unweighted model."""
     train, test, roles = _train_and_test(spark, data_dir)
-    model = T.fit_full(T.with_balanced_weights(train), roles, T.logistic(weight="weight"))
-    T.save_model(model, f"{models_folder(spark, data_dir)}/balanced_logistic_regression")
+    model = _fit_balanced(train, roles, f"{models_folder(spark, data_dir)}/{BALANCED}")
     plain = T.load_model(published_model(spark, data_dir, "logistic_regression"))
     found = E.recall_by_severity(T.predict(model, test, KEY))
     usual = E.recall_by_severity(T.predict(plain, test, KEY), "plain_recall").drop("test_rows")
@@ -312,6 +326,63 @@ def train_balanced_severity_model(spark: SparkSession, data_dir: str) -> DataFra
     return joined.select("severity", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "recall", "plain_recall")
 
 
+def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored balanced severity model loses on the test rows when the values of one
+    feature are shuffled, for each of its features. The model is trained only if none is stored."""
+    train, test, roles = _train_and_test(spark, data_dir)
+    folder = f"{models_folder(spark, data_dir)}/{BALANCED}"
+    if not T.has_model(spark, folder):
+        _fit_balanced(train, roles, folder)
+    return permutation_importance(T.load_model(folder), test, roles, KEY)
+
+
+def backtest_by_year(frame: DataFrame, roles: M.Roles, parallelism: int = 4) -> DataFrame:
+    """Per calendar year but the first: the quality, on that year's rows, of a logistic
+    regression trained on all earlier years, beside always predicting their most frequent
+    label. Years are independent, so a few are trained at the same time."""
+    spark = frame.sparkSession
+    dated = frame.withColumn("_year", F.year("start_time")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = dated.groupBy("_year", "label").count().collect()  # a few labels per year
+    years = sorted({r["_year"] for r in counts})
+
+    def backtest(year: int) -> tuple:
+        before: Counter = Counter()
+        for r in counts:
+            if r["_year"] < year:
+                before[r["label"]] += r["count"]
+        usual = min(before, key=lambda label: (-before[label], label))
+        train, test = dated.where(F.col("_year") < year), dated.where(F.col("_year") == year)
+        found = T.predict(T.fit_full(train, roles, T.logistic()), test, KEY)
+        both = found.select("label", F.explode(F.array(
+            F.struct(F.lit("model").alias("by"), "prediction"), F.struct(F.lit("usual").alias("by"), F.lit(usual).alias("prediction"))
+        )).alias("_p")).select("label", "_p.*")
+        quality = {r["by"]: r for r in E.evaluate(both, groups=("by",)).collect()}
+        rows = sum(r["count"] for r in counts if r["_year"] == year)
+        return year, sum(before.values()), rows, quality["model"]["accuracy"], quality["model"]["f1"], quality["usual"]["f1"]
+
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            results = list(pool.map(backtest, years[1:]))
+    finally:
+        dated.unpersist()
+    schema = "test_year int, train_rows long, test_rows long, accuracy double, f1 double, baseline_f1 double"
+    return spark.createDataFrame(results, schema)
+
+
+def backtest_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a severity model trained on past years predicts the next one."""
+    frame, roles = _frame(spark, data_dir)
+    finite = [F.abs(F.col(c)) < F.lit(float("inf")) for c in ("start_lat", "start_lng")]  # not a number is the largest value
+    return backtest_by_year(frame.where(finite[0] & finite[1]), roles)
+
+
+def landing_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input column, how far the landed rows differ from the training rows, to know
+    when the severity models need training again."""
+    frame, roles = _frame(spark, data_dir)
+    return stability_index(frame, landing_rows_for_scoring(spark, data_dir), roles)
+
+
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of always predicting the most common severity."""
     return E.majority_class_baseline(accident_rows(spark, data_dir))

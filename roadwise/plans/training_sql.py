@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from roadwise.functions.geo import WGS84_A, WGS84_E2
+from roadwise.plans.warehouse_sql import LANDING_TO_WAREHOUSE_ROWS_SQL
 from roadwise.schema import CATEGORICAL_COLUMNS, FLAG_COLUMNS, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 
 _TWO_PI = 2.0 * math.pi
@@ -145,3 +146,33 @@ s AS (SELECT i, stddev_samp(x) AS sd FROM e GROUP BY i)
 SELECT id, label, list(CASE WHEN sd = 0 OR sd IS NULL THEN 0.0 ELSE x / sd END ORDER BY e.i) AS scaled
 FROM e JOIN s USING (i) GROUP BY id, label
 """
+
+
+def _drift_sql() -> str:
+    batch = TRAINING_FRAME_SQL.replace("accident_rows", "batch_rows")
+    texts = CATEGORICAL_COLUMNS + FLAG_COLUMNS
+    values = ", ".join(f"{{'f': '{c}', 't': {c}::VARCHAR, 'x': NULL::DOUBLE}}" for c in texts)
+    numbers = ", ".join(f"{{'f': '{c}', 't': NULL, 'x': {c}}}" for c in NUMERIC_COLUMNS)
+    cuts = "(SELECT count(DISTINCT c.x) FROM cuts c WHERE c.f = v.f AND c.x < v.x)"
+    return f"""
+WITH batch_rows AS (SELECT DISTINCT * FROM ({LANDING_TO_WAREHOUSE_ROWS_SQL})),
+v AS (
+  SELECT side, unnest([{values}, {numbers}], recursive := true) FROM (
+    SELECT 0 AS side, * FROM ({TRAINING_FRAME_SQL}) UNION ALL SELECT 1, * FROM ({batch}))),
+ranked AS (
+  SELECT f, x, count(*) OVER (PARTITION BY f ORDER BY x) AS upto, count(*) OVER (PARTITION BY f) AS n
+  FROM v WHERE side = 0 AND x IS NOT NULL),
+cuts AS (SELECT f, k, min(x) AS x FROM ranked, range(1, 10) t(k) WHERE 10 * upto >= k * n GROUP BY f, k),
+d AS (SELECT DISTINCT f, t, x FROM v),
+binned AS (SELECT f, t, x, coalesce(t, {cuts}::VARCHAR) AS bin FROM d v),
+shares AS (
+  SELECT v.f, bin,
+    greatest(count_if(side = 0) / (SELECT count(*) FROM v WHERE side = 0 AND f = 'state'), 0.0001) AS a,
+    greatest(count_if(side = 1) / (SELECT count(*) FROM v WHERE side = 1 AND f = 'state'), 0.0001) AS b
+  FROM v JOIN binned ON v.f = binned.f AND v.t IS NOT DISTINCT FROM binned.t AND v.x IS NOT DISTINCT FROM binned.x
+  GROUP BY v.f, bin)
+SELECT f AS feature, sum((b - a) * ln(b / a)) AS psi FROM shares GROUP BY f
+"""
+
+
+LANDING_DRIFT_REPORT_SQL = _drift_sql()
