@@ -37,8 +37,18 @@ def test_hot_id_keeps_results_exact(spark, data_root):
     assert hot.copies >= extra
 
 
-def test_first_line_step_aggregates_before_the_shuffle(spark, data_root):
+def test_first_line_step_aggregates_before_the_shuffle(spark, data_root, monkeypatch):
     _, skewed, _ = _skewed_feed(spark, data_root)
-    plan = C.classify_feed(skewed)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min(line_no" in plan
-    assert "Window" not in plan
+    plans, written = [], C.written
+
+    def plan_of(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def seen(df, purpose):
+        plans.append(plan_of(df))
+        return written(df, purpose)
+
+    monkeypatch.setattr(C, "written", seen)
+    result = plan_of(C.classify_feed(skewed))
+    assert len(plans) == 1 and "partial_min(line_no" in plans[0]
+    assert "Window" not in plans[0] + result
