@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwise.operators.cleaning import normalize_missing
+from roadwise.runtime import written
 from roadwise.schema import RECORD_COLUMNS
 
 #: Line numbers that are ordered together, so that an id on very many lines spreads over tasks.
@@ -22,6 +23,16 @@ def _joined(rows: DataFrame, more: DataFrame, keys: list[str], how: str = "left"
     return rows.join(more.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
+def lines_of_repeated_ids(lines: DataFrame) -> DataFrame:
+    """The lines whose id stands on another line too.
+
+    These ids are written first: if they prove to be few, Spark broadcasts them and the wide lines
+    aren't shuffled.
+    """
+    repeated = lines.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("id")
+    return _joined(lines, written(repeated, "repeated-ids"), ["id"], "left_semi")
+
+
 def version_history(feed: DataFrame, block: int = BLOCK) -> DataFrame:
     """The versions of each incident id, in order of delivery.
 
@@ -31,8 +42,8 @@ def version_history(feed: DataFrame, block: int = BLOCK) -> DataFrame:
     what differs from the version before.
 
     Ids on a single line need no more than one narrow aggregation. The lines of the others
-    are compared within blocks of line numbers, then from the end of one block to the start
-    of the next.
+    are written once, then compared within blocks of line numbers and from the end of one block
+    to the start of the next.
     """
     lines = normalize_missing(feed.select("line_no", "arrived_at", *RECORD_COLUMNS))
     ids = lines.groupBy("id").agg(
@@ -42,8 +53,7 @@ def version_history(feed: DataFrame, block: int = BLOCK) -> DataFrame:
         "id", F.lit(1).alias("version"), "line_no", "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         "deliveries", F.array().cast("array<string>").alias("changed_columns"),
     )
-    repeated = ids.where("deliveries > 1").select("id")
-    again = _joined(lines, repeated, ["id"], "left_semi").select(
+    again = written(lines_of_repeated_ids(lines), "repeated-lines").select(
         "id", "line_no", "arrived_at", F.struct(*RECORD_COLUMNS).alias("now"), F.floor(F.col("line_no") / block).alias("block")
     )
     in_block = Window.partitionBy("id", "block").orderBy("line_no")

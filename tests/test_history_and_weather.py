@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from roadwise.operators.history import version_history
+from roadwise.operators.history import lines_of_repeated_ids, version_history
 from roadwise.operators.weather import WEATHER_COLUMNS, fill_from_station
 from roadwise.plans import analytics, ingest, ingest_sql
+from roadwise.runtime import with_conf
 from roadwise.schema import RECORD_COLUMNS
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -36,6 +37,17 @@ def test_versions_go_on_across_blocks_of_lines(spark):
         }
 
 
+def test_lines_of_few_repeated_ids_are_not_shuffled(spark, tmp_path):
+    ids = F.when(F.col("line_no") < 20, F.lit("again")).otherwise(F.concat(F.lit("A-"), "line_no"))
+    lines = spark.range(50_000).select(F.col("id").alias("line_no")).select("line_no", ids.alias("id"), F.sha2(F.col("line_no").cast("string"), 256).alias("city"))
+    lines.write.parquet(f"{tmp_path}/lines")
+    with with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100000"}):  # less than all ids take
+        found = lines_of_repeated_ids(spark.read.parquet(f"{tmp_path}/lines"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line_no for r in found.collect()) == list(range(20))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_filled_weather_matches_sql(spark, data_dir):
     got = rows_of_spark(analytics.fill_weather_from_station(spark, data_dir))
     assert_same(got, rows_of_sql(duck(data_dir), analytics.FILL_WEATHER_FROM_STATION_SQL), ordered=False)
