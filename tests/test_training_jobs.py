@@ -145,3 +145,25 @@ def test_preview_tags_rows_and_leaves_them_unchanged(spark):
     assert len(found) == 4 and all(r["tag"] == "sample" and r["v"] == f"v{r['n']}" for r in found)
     assert [r["n"] for r in preview(rows, 2, order_by=[F.desc("n")]).collect()] == [8, 7]
     assert preview(rows, 20).columns == ["n", "v"] and preview(rows, 20).count() == 9
+
+
+def test_cross_validation_prepares_its_rows_once(spark, small_dir):
+    train, _, roles = P._train_and_test(spark, small_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(label: float) -> float:
+        seen.add(1)
+        return label
+
+    watched = train.withColumn("label", F.udf(counted, "double")("label"))
+    (f1,) = T.cross_validate(watched, roles, T.forest, [{"num_trees": 2, "max_depth": 2}])
+    assert 0 < f1 <= 1
+    assert seen.value == train.count()
+
+
+def test_forest_keeps_the_node_of_each_row_and_grows_the_same_trees(spark, small_dir):
+    train, _, roles = P._train_and_test(spark, small_dir)
+    kept, walked = T.forest(3, 5), T.forest(3, 5).setCacheNodeIds(False)
+    assert kept.getCacheNodeIds()
+    grown = [T.fit_full(train, roles, c).stages[-1].toDebugString.split("\n", 1)[1] for c in (kept, walked)]
+    assert grown[0] == grown[1]
